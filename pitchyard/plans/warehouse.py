@@ -161,6 +161,7 @@ class RefreshOptions:
     build: Sequence[str] = TABLES
     gate: bool = False
     check: bool = False
+    keep_staged: bool = False
     stop_after: str | None = None
     stop_in_run: datetime | None = None
 
@@ -219,11 +220,22 @@ class Warehouse:
 
     def report(self, name: str) -> DataFrame | None:
         """A per-run report (``fact_delta``, ``season_delta``, ``checks``,
-        ``run_report``) over all committed runs."""
-        paths = [r["locations"][f"report:{name}"] for r in self.log() if f"report:{name}" in r["locations"]]
-        if not paths:
+        ``run_report``, or a kept staged batch such as ``stg_matches``) over
+        all committed runs, with ``run_ts`` added where the report lacks it."""
+        parts = []
+        for r in self.log():
+            path = r["locations"].get(f"report:{name}")
+            if path:
+                df = self.spark.read.parquet(path)
+                if "run_ts" not in df.columns:
+                    df = df.select(F.lit(r["run_ts"]).cast("timestamp").alias("run_ts"), "*")
+                parts.append(df)
+        if not parts:
             return None
-        return self.spark.read.parquet(*paths)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def _write(self, df: DataFrame, path: str) -> DataFrame:
         df.write.mode("overwrite").parquet(path)
@@ -273,8 +285,14 @@ class Warehouse:
             return built.get(name, stored[name])
 
         def stage(name: str, df: DataFrame) -> DataFrame:
-            # Staged batches are stored only when checks read them too.
-            staged[name] = self._write(df, f"{attempt}/{name}") if (options.gate or options.check) else df
+            # Staged batches are stored only when checks read them or they
+            # are kept as a report.
+            if options.gate or options.check or options.keep_staged:
+                staged[name] = self._write(df, f"{attempt}/{name}")
+                if options.keep_staged:
+                    locations[f"report:{name}"] = f"{attempt}/{name}"
+            else:
+                staged[name] = df
             return staged[name]
 
         def passes(table: str) -> bool:
@@ -409,8 +427,8 @@ class Warehouse:
             else:
                 blocked.add("fact_matches")
 
-        for key in ("report:fact_delta", "report:season_delta"):
-            if key in locations and not locations[key].startswith(attempt):
+        for key in [k for k in locations if k.startswith("report:")]:
+            if not locations[key].startswith(attempt):
                 del locations[key]
         if check_parts:
             checks = spark.createDataFrame(
