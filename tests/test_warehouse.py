@@ -27,6 +27,14 @@ def test_histories_equal_one_pass_versions(spark, sf001, built):
     assert spark_rows(warehouse.table("dim_competition")) == spark_rows(competition_history(matches))
 
 
+def test_calendar_matches_reference_sql(sf001, built):
+    from pitchyard.plans.sql import reference_sql
+    from tests.conftest import duck_rows
+
+    warehouse, _ = built
+    assert spark_rows(warehouse.table("dim_datetime")) == duck_rows(sf001, reference_sql("dim_datetime_accumulated"))
+
+
 def test_fact_has_one_row_per_match_id(spark, sf001, built):
     warehouse, _ = built
     fact = warehouse.table("fact_matches")
