@@ -12,6 +12,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from pitchyard.session import checkpoint_root
+
 os.environ["TZ"] = "UTC"
 time.tzset()
 
@@ -38,8 +40,10 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pitchyard-tests-"))
+    try:
+        checkpoint_root(session)
+    except RuntimeError:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pitchyard-tests-"))
     yield session
 
 
