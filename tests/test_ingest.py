@@ -83,21 +83,7 @@ def test_fetch_replay_matches_brute_force(spark, request, folder_fixture):
 
 def test_landing_keeps_latest_run_per_source_and_round_trips(spark, sf001):
     landed = ingest.land_feed_payloads(spark, sf001)
-    expected = duck_rows(
-        sf001,
-        """
-        WITH l AS (
-          SELECT DISTINCT envelope_id, run_ts, regexp_replace(split_part(object_path, '/', -1), '\\.json$', '') AS s,
-                 len(matches) AS n FROM match_envelopes
-          UNION ALL
-          SELECT DISTINCT envelope_id, run_ts, regexp_replace(split_part(object_path, '/', -1), '\\.json$', ''),
-                 len(teams) FROM team_envelopes
-        ), latest AS (SELECT s, max(run_ts) AS r FROM l GROUP BY s)
-        SELECT regexp_extract(l.s, '^(.*)_([^_]+)$', 1), regexp_extract(l.s, '^(.*)_([^_]+)$', 2),
-               timezone('UTC', l.run_ts), l.envelope_id, CAST(coalesce(l.n, 0) AS INTEGER)
-        FROM l JOIN latest ON l.s = latest.s AND l.run_ts = latest.r
-        """,
-    )
+    expected = duck_rows(sf001, reference_sql("land_feed_payloads"))
     assert spark_rows(landed) == expected
 
 
