@@ -20,6 +20,24 @@ def explode_records(envelopes: DataFrame, array_column: str, keep: Sequence[str]
     return envelopes.select(*parents, F.explode(F.col(array_column)).alias(RECORD))
 
 
+def explode_fields(
+    rows: DataFrame, array_column: str, fields: Mapping[str, str], keep: Sequence[str | Column] = ()
+) -> DataFrame:
+    """One row per element of ``array_column`` with only the named fields.
+
+    ``fields`` maps output names to paths inside an element.  Each path is
+    read as an array of that field (``matches.score.fullTime.home``) and the
+    arrays are zipped and exploded, so the Parquet scan reads only those
+    leaves of the nested array instead of whole elements.  ``keep`` columns
+    of the parent row stay in scope.  Empty or NULL arrays give no row.
+    """
+    zipped = F.arrays_zip(*[F.col(f"{array_column}.{path}").alias(name) for name, path in fields.items()])
+    parents = [F.col(c) if isinstance(c, str) else c for c in keep]
+    exploded = rows.select(*parents, F.explode(zipped).alias(RECORD))
+    names = [c if isinstance(c, str) else exploded.columns[i] for i, c in enumerate(keep)]
+    return exploded.select(*names, *[F.col(f"{RECORD}.{name}").alias(name) for name in fields])
+
+
 def project(rows: DataFrame, mapping: Mapping[str, Column | str]) -> DataFrame:
     """Select and rename: ``{output name: column or dotted path}``, in order."""
     return rows.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])

@@ -60,9 +60,9 @@ FACT_COLUMNS = [
 FACT_ALL_COLUMNS = tuple(c for c in FACT_COLUMNS if c != "match_id")
 
 
-def competition_batch(match_envelopes: DataFrame) -> DataFrame:
-    """Staged competitions of the run(s) without ``run_ts``."""
-    return staging.competition_staging(match_envelopes).drop("run_ts")
+def competition_batch(records: DataFrame) -> DataFrame:
+    """Staged competitions of a run's flat records, without ``run_ts``."""
+    return staging.competitions_from_records(records).drop("run_ts")
 
 
 def team_batch(team_envelopes: DataFrame, known: DataFrame) -> DataFrame:
@@ -70,9 +70,9 @@ def team_batch(team_envelopes: DataFrame, known: DataFrame) -> DataFrame:
     return staging.team_staging(team_envelopes, known).drop("run_ts")
 
 
-def calendar_batch(match_envelopes: DataFrame) -> DataFrame:
-    """One calendar row per distinct kickoff of the run(s)."""
-    return staging.run_calendar(match_envelopes).drop("run_ts").distinct()
+def calendar_batch(records: DataFrame) -> DataFrame:
+    """One calendar row per distinct kickoff of a run's flat records."""
+    return staging.calendar_from_records(records).drop("run_ts").distinct()
 
 
 def winner_lookup(seasons: DataFrame, teams: DataFrame) -> DataFrame:
@@ -84,14 +84,15 @@ def winner_lookup(seasons: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def season_batch(
-    match_envelopes: DataFrame,
+    records: DataFrame,
     competitions: DataFrame,
     teams: DataFrame,
     masked: Sequence[str] = DEFAULT_MASKED_FEEDS,
 ) -> DataFrame:
-    """Seasons of the run with surrogate keys of the open competition and
-    winner versions, as distinct rows in the season table's layout."""
-    staged = staging.season_staging(match_envelopes, masked).drop("run_ts")
+    """Seasons of a run's flat records with surrogate keys of the open
+    competition and winner versions, as distinct rows in the season table's
+    layout."""
+    staged = staging.seasons_from_records(records, masked).drop("run_ts")
     comp = open_versions(competitions).select(
         F.col("competition_id").alias("_competition_id"), F.col("scd_id").alias("_competition_key")
     )
@@ -101,7 +102,7 @@ def season_batch(
 
 
 def match_batch(
-    match_envelopes: DataFrame,
+    records: DataFrame,
     competitions: DataFrame,
     teams: DataFrame,
     seasons: DataFrame,
@@ -115,7 +116,7 @@ def match_batch(
     (a miss gives NULL, not an orphan).  Matchday, stage and group are masked
     by the resolved competition version's type.
     """
-    records = staging.dedupe_match_records(match_envelopes).drop("run_ts", "source_name")
+    records = staging.dedupe_records(records).drop("run_ts", "source_name")
     comp = open_versions(competitions).select(
         F.col("competition_id").alias("_c_id"), F.col("scd_id").alias("_c_key"), F.col("type").alias("_c_type")
     )

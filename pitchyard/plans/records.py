@@ -2,19 +2,22 @@
 
 These are the shared first step of every model: one row per array element,
 typed and renamed, with the envelope's run, source and competition in scope.
+Only the requested fields are unnested, so scans read only the nested leaves
+a job uses.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchyard.functions.cleansing import clean_null_tokens
-from pitchyard.operators.flatten import explode_records, project, record
+from pitchyard.operators.flatten import explode_fields
 
-# Match fields of a record, in output order: name -> path in the exploded
-# record (``competition_id`` is the envelope's competition, not the record's).
-MATCH_FIELDS = {
+# Fields of a match record: output name -> path inside the record.
+RECORD_PATHS = {
     "match_id": "id",
     "utc_timestamp": "utcDate",
     "status": "status",
@@ -22,7 +25,6 @@ MATCH_FIELDS = {
     "stage": "stage",
     "match_group": "group",
     "area_id": "area.id",
-    "competition_id": None,
     "season_id": "season.id",
     "home_team_id": "homeTeam.id",
     "away_team_id": "awayTeam.id",
@@ -32,9 +34,48 @@ MATCH_FIELDS = {
     "full_time_away_goals": "score.fullTime.away",
     "winner": "score.winner",
     "duration": "score.duration",
+    "record_competition_id": "competition.id",
+    "season_winner": "season.winner",
+    "start_date": "season.startDate",
+    "end_date": "season.endDate",
+    "current_matchday": "season.currentMatchday",
+}
+
+# Fields of the line (envelope) a record inherits: output name -> column path.
+LINE_PATHS = {
+    "envelope_id": "envelope_id",
+    "run_ts": "run_ts",
+    "landed_at": "landed_at",
+    "source_name": "source_name",
+    "competition_id": "competition.id",
+    "competition_name": "competition.name",
+    "competition_type": "competition.type",
+    "competition_emblem": "competition.emblem",
+    "matches_total": "resultSet.count",
+    "matches_played": "resultSet.played",
 }
 
-MATCH_FIELD_NAMES = list(MATCH_FIELDS)
+# The match fields of a flat record, in output order (``competition_id`` is
+# the line's competition, not the record's).
+MATCH_FIELD_NAMES = [
+    "match_id",
+    "utc_timestamp",
+    "status",
+    "matchday",
+    "stage",
+    "match_group",
+    "area_id",
+    "competition_id",
+    "season_id",
+    "home_team_id",
+    "away_team_id",
+    "half_time_home_goals",
+    "half_time_away_goals",
+    "full_time_home_goals",
+    "full_time_away_goals",
+    "winner",
+    "duration",
+]
 
 # Team fields renamed to the team dimension's columns: name -> record path.
 TEAM_FIELDS = {
@@ -54,49 +95,40 @@ TEAM_FIELD_NAMES = list(TEAM_FIELDS)
 AREA_FIELDS = {"area_id": "id", "name": "name", "flag": "flag", "location": "parentArea"}
 
 
-def _match_columns() -> dict:
-    return {
-        name: F.col("competition.id") if path is None else record(path) for name, path in MATCH_FIELDS.items()
-    }
-
-
-def _team_columns() -> dict:
-    cols = {name: record(path) for name, path in TEAM_FIELDS.items()}
-    cols["address"] = clean_null_tokens(record("address"))
-    return cols
-
+def match_records(envelopes: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    """One row per match record with the requested ``fields`` in order.
 
-def match_records(envelopes: DataFrame, extra: dict | None = None) -> DataFrame:
-    """One row per match record: envelope_id, run_ts, source_name, the match
-    fields, and any ``extra`` columns (name -> Column) over the exploded row."""
-    rows = explode_records(envelopes, "matches")
-    mapping = {
-        "envelope_id": F.col("envelope_id"),
-        "run_ts": F.col("run_ts"),
-        "source_name": F.col("source_name"),
-        **_match_columns(),
-        **(extra or {}),
-    }
-    return project(rows, mapping)
+    Field names come from :data:`LINE_PATHS` (inherited from the line) and
+    :data:`RECORD_PATHS` (from the record).  The default is envelope_id,
+    run_ts, source_name and the match fields.
+    """
+    wanted = list(fields) if fields is not None else ["envelope_id", "run_ts", "source_name", *MATCH_FIELD_NAMES]
+    line = [n for n in wanted if n in LINE_PATHS]
+    rec = {n: RECORD_PATHS[n] for n in wanted if n not in LINE_PATHS}
+    unknown = [n for n in wanted if n not in LINE_PATHS and n not in RECORD_PATHS]
+    if unknown:
+        raise ValueError(f"unknown record fields: {unknown}")
+    if not rec:
+        rec = {"match_id": "id"}
+    keep = [F.col(LINE_PATHS[n]).alias(n) for n in line]
+    rows = explode_fields(envelopes, "matches", rec, keep)
+    return rows.select(*wanted)
 
 
 def team_records(envelopes: DataFrame) -> DataFrame:
     """One row per team record: envelope_id, run_ts, source_name,
     competition_id and the team fields with the address cleaned."""
-    rows = explode_records(envelopes, "teams")
-    mapping = {
-        "envelope_id": F.col("envelope_id"),
-        "run_ts": F.col("run_ts"),
-        "source_name": F.col("source_name"),
-        "competition_id": F.col("competition.id"),
-        **_team_columns(),
-    }
-    return project(rows, mapping)
+    keep = [
+        F.col("envelope_id"),
+        F.col("run_ts"),
+        F.col("source_name"),
+        F.col("competition.id").alias("competition_id"),
+    ]
+    rows = explode_fields(envelopes, "teams", TEAM_FIELDS, keep)
+    return rows.withColumn("address", clean_null_tokens(F.col("address")))
 
 
 def area_records(payloads: DataFrame) -> DataFrame:
     """One row per element of each payload's ``areas``, with payload_id and
     fetched_at, renamed to the area dimension's columns."""
-    rows = explode_records(payloads, "areas", keep=["payload_id", "fetched_at"])
-    areas = {name: record(path) for name, path in AREA_FIELDS.items()}
-    return project(rows, {"payload_id": "payload_id", "fetched_at": "fetched_at", **areas})
+    return explode_fields(payloads, "areas", AREA_FIELDS, ["payload_id", "fetched_at"])

@@ -11,23 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchyard.operators.compare import key_runs, with_previous_records
+from pitchyard.plans.records import match_records
 from pitchyard.session import tune_for_warehouse
 from pitchyard.sources import tables
 
 
 def _match_rows(spark: SparkSession, folder: str, *fields: str) -> DataFrame:
-    envelopes = tables.match_envelopes(spark, folder)
-    cols = {
-        "match_id": "m.id",
-        "utc_timestamp": "m.utcDate",
-        "status": "m.status",
-        "home_team_id": "m.homeTeam.id",
-        "away_team_id": "m.awayTeam.id",
-        "full_time_home_goals": "m.score.fullTime.home",
-        "full_time_away_goals": "m.score.fullTime.away",
-    }
-    rows = envelopes.select("run_ts", F.explode("matches").alias("m"))
-    return rows.select("run_ts", *[F.col(cols[f]).alias(f) for f in ("match_id", *fields)])
+    """(run_ts, match_id, fields...) of every match record, unnesting only
+    those fields."""
+    return match_records(tables.match_envelopes(spark, folder), ["run_ts", "match_id", *fields])
 
 
 def new_match_keys_per_run(spark: SparkSession, folder: str) -> DataFrame:

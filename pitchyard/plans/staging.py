@@ -1,11 +1,12 @@
 """Staging models: per-run batches of competitions, teams, seasons, kickoffs
 and match records, derived from the landed envelopes.
 
-Each function takes envelope DataFrames holding one or many runs and returns
-rows keyed by ``run_ts``, so all runs are staged in one pass (a daily job
-passes the envelopes of its run only).  Staged rows are distinct whole rows:
-NULLs compare equal, and two different rows for one key both stay, which is
-what the uniqueness checks are there to catch.
+Each model exists in two forms: from envelopes (one pass over all runs, with
+``run_ts`` as a column, unnesting only the fields it needs) and from flat
+match records (what the daily job unnests once per run and shares between
+its models).  Staged rows are distinct whole rows: NULLs compare equal, and
+two different rows for one key both stay, which is what the uniqueness
+checks are there to catch.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from pitchyard.functions.calendar import calendar_columns
 from pitchyard.functions.cleansing import clean_null_tokens
 from pitchyard.functions.masks import DEFAULT_MASKED_FEEDS, mask_by_category, mask_by_source, season_progress, winner_name
-from pitchyard.operators.flatten import record
 from pitchyard.plans.records import MATCH_FIELD_NAMES, TEAM_FIELD_NAMES, match_records, team_records
 
 STAGED_TEAM_COLUMNS = ["run_ts", *TEAM_FIELD_NAMES]
@@ -37,6 +37,47 @@ STAGED_SEASON_COLUMNS = [
     "status",
 ]
 
+# Record fields the season model reads.
+SEASON_FIELDS = [
+    "run_ts",
+    "source_name",
+    "season_id",
+    "record_competition_id",
+    "season_winner",
+    "start_date",
+    "end_date",
+    "current_matchday",
+    "matches_played",
+    "matches_total",
+]
+
+# Every record field a daily run's models read: unnested once per run.
+RUN_RECORD_FIELDS = [
+    "run_ts",
+    "source_name",
+    *MATCH_FIELD_NAMES,
+    "competition_name",
+    "competition_type",
+    "competition_emblem",
+    "matches_total",
+    "matches_played",
+    "record_competition_id",
+    "season_winner",
+    "start_date",
+    "end_date",
+    "current_matchday",
+]
+
+
+def run_records(match_envelopes: DataFrame) -> DataFrame:
+    """The flat records every model of a daily run reads."""
+    return match_records(match_envelopes, RUN_RECORD_FIELDS)
+
+
+def dedupe_records(records: DataFrame) -> DataFrame:
+    """Distinct (run_ts, source_name, match fields) of flat records."""
+    return records.select("run_ts", "source_name", *MATCH_FIELD_NAMES).distinct()
+
 
 def dedupe_match_records(match_envelopes: DataFrame) -> DataFrame:
     """Distinct (run_ts, source_name, match fields) over all match records.
@@ -44,7 +85,7 @@ def dedupe_match_records(match_envelopes: DataFrame) -> DataFrame:
     Repeated lines and page overlaps collapse; two different records of one
     match in one run both stay.  Envelope ids and landing times play no part.
     """
-    return match_records(match_envelopes).select("run_ts", "source_name", *MATCH_FIELD_NAMES).distinct()
+    return dedupe_records(match_records(match_envelopes, ["run_ts", "source_name", *MATCH_FIELD_NAMES]))
 
 
 def kickoff_calendar(match_envelopes: DataFrame) -> DataFrame:
@@ -59,16 +100,24 @@ def kickoff_calendar(match_envelopes: DataFrame) -> DataFrame:
     return kickoffs.select(*calendar_columns(F.col("ts")))
 
 
-def run_calendar(match_envelopes: DataFrame) -> DataFrame:
+def calendar_from_records(records: DataFrame) -> DataFrame:
     """Per run, one calendar row per distinct non-NULL kickoff (with run_ts)."""
-    kickoffs = (
-        match_envelopes.select("run_ts", F.explode("matches.utcDate").alias("ts"))
-        .where(F.col("ts").isNotNull())
-        .distinct()
-    )
+    kickoffs = records.select("run_ts", F.col("utc_timestamp").alias("ts")).where(F.col("ts").isNotNull()).distinct()
     return kickoffs.select("run_ts", *calendar_columns(F.col("ts")))
 
 
+def competitions_from_records(records: DataFrame) -> DataFrame:
+    """Per run, distinct (competition_id, area_id, name, type, emblem)."""
+    return records.select(
+        "run_ts",
+        "competition_id",
+        "area_id",
+        F.col("competition_name").alias("name"),
+        F.col("competition_type").alias("type"),
+        F.col("competition_emblem").alias("emblem"),
+    ).distinct()
+
+
 def competition_staging(match_envelopes: DataFrame) -> DataFrame:
     """Per run, distinct competitions of the match feeds.
 
@@ -98,6 +147,16 @@ def known_competitions(match_envelopes: DataFrame) -> DataFrame:
     )
 
 
+def known_from_records(records: DataFrame) -> DataFrame:
+    """(competition_id, first_run_ts) from flat records (a record exists only
+    for lines that carry one)."""
+    return (
+        records.where(F.col("competition_id").isNotNull())
+        .groupBy("competition_id")
+        .agg(F.min("run_ts").alias("first_run_ts"))
+    )
+
+
 def team_staging(team_envelopes: DataFrame, known: DataFrame) -> DataFrame:
     """Per run, distinct teams of competitions known by that run.
 
@@ -112,35 +171,17 @@ def team_staging(team_envelopes: DataFrame, known: DataFrame) -> DataFrame:
     return teams.join(known, cond, "left_semi").select(*STAGED_TEAM_COLUMNS).distinct()
 
 
-def season_staging(match_envelopes: DataFrame, masked: Sequence[str] = DEFAULT_MASKED_FEEDS) -> DataFrame:
-    """Per run, distinct seasons from each match record with feed totals.
-
-    The competition comes from the record; the winner is the reported name
-    (or the ``name`` member of a JSON object); the current matchday is blanked
-    for the ``masked`` feeds; remaining and status derive from the feed's
-    ``resultSet``.
-    """
-    rows = match_records(
-        match_envelopes,
-        extra={
-            "rec_competition_id": record("competition.id"),
-            "winner_raw": record("season.winner"),
-            "start_date": record("season.startDate"),
-            "end_date": record("season.endDate"),
-            "current_matchday_raw": record("season.currentMatchday"),
-            "matches_played": F.col("resultSet.played"),
-            "matches_total": F.col("resultSet.count"),
-        },
-    )
+def seasons_from_records(records: DataFrame, masked: Sequence[str] = DEFAULT_MASKED_FEEDS) -> DataFrame:
+    """Per run, distinct seasons from flat records with feed totals."""
     remaining, status = season_progress(F.col("matches_total"), F.col("matches_played"))
-    return rows.select(
+    return records.select(
         "run_ts",
         "season_id",
-        F.col("rec_competition_id").alias("competition_id"),
-        winner_name(F.col("winner_raw")).alias("winner_name"),
+        F.col("record_competition_id").alias("competition_id"),
+        winner_name(F.col("season_winner")).alias("winner_name"),
         "start_date",
         "end_date",
-        mask_by_source(F.col("current_matchday_raw"), F.col("source_name"), masked).alias("current_matchday"),
+        mask_by_source(F.col("current_matchday"), F.col("source_name"), masked).alias("current_matchday"),
         "matches_played",
         remaining.alias("matches_remaining"),
         "matches_total",
@@ -148,30 +189,37 @@ def season_staging(match_envelopes: DataFrame, masked: Sequence[str] = DEFAULT_M
     ).distinct()
 
 
+def season_staging(match_envelopes: DataFrame, masked: Sequence[str] = DEFAULT_MASKED_FEEDS) -> DataFrame:
+    """Per run, distinct seasons from each match record with feed totals.
+
+    The competition comes from the record; the winner is the reported name
+    (or the ``name`` member of a JSON object); the current matchday is blanked
+    for the ``masked`` feeds; remaining and status derive from the feed's
+    ``resultSet``.
+    """
+    return seasons_from_records(match_records(match_envelopes, SEASON_FIELDS), masked)
+
+
 def masked_matchdays(match_envelopes: DataFrame, masked: Sequence[str] = DEFAULT_MASKED_FEEDS) -> DataFrame:
     """Distinct (run_ts, source_name, season_id, current_matchday) with the
     matchday blanked for the ``masked`` feeds (exact names)."""
-    rows = match_envelopes.select("run_ts", "source_name", F.explode("matches.season").alias("s"))
+    rows = match_records(match_envelopes, ["run_ts", "source_name", "season_id", "current_matchday"])
     return rows.select(
         "run_ts",
         "source_name",
-        F.col("s.id").alias("season_id"),
-        mask_by_source(F.col("s.currentMatchday"), F.col("source_name"), masked).alias("current_matchday"),
+        "season_id",
+        mask_by_source(F.col("current_matchday"), F.col("source_name"), masked).alias("current_matchday"),
     ).distinct()
 
 
 def masked_by_competition_type(match_envelopes: DataFrame) -> DataFrame:
     """Distinct (run_ts, match_id, competition_type, season_matchday,
     competition_stage, competition_group), masked by the line's type."""
-    rows = match_envelopes.select(
-        "run_ts", F.col("competition.type").alias("competition_type"), F.explode("matches").alias("m")
-    )
-    matchday, stage, group = mask_by_category(
-        F.col("competition_type"), F.col("m.matchday"), F.col("m.stage"), F.col("m.group")
-    )
+    rows = match_records(match_envelopes, ["run_ts", "competition_type", "match_id", "matchday", "stage", "match_group"])
+    matchday, stage, group = mask_by_category(F.col("competition_type"), F.col("matchday"), F.col("stage"), F.col("match_group"))
     return rows.select(
         "run_ts",
-        F.col("m.id").alias("match_id"),
+        "match_id",
         "competition_type",
         matchday.alias("season_matchday"),
         stage.alias("competition_stage"),
