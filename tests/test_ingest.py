@@ -21,6 +21,8 @@ SQL_JOBS = {
     "check_match_records": check_reports.check_match_records,
     "check_unique_team_ids": check_reports.check_unique_team_ids,
     "check_not_null_team_fields": check_reports.check_not_null_team_fields,
+    "register_raw_feed_tables": ingest.register_raw_feed_tables,
+    "load_raw_feed_tables": ingest.load_raw_feed_tables,
 }
 
 
@@ -105,3 +107,26 @@ def test_discovery_counts_lines_at_any_depth(spark):
             f.write("{}\n" * n)
     got = {tuple(r) for r in landing.discover_json(spark, root).collect()}
     assert got == {("x_matches.json", "x_matches", 2), ("a/b/y_teams.json", "y_teams", 3)}
+
+
+def test_manifest_rules_on_small_config(spark):
+    from pitchyard.sources.manifest import build_manifest
+
+    rows = [
+        (1, "resources", "competitions", 1),
+        (2, "leagues", "PL", 1),
+        (3, "leagues", "PL", 2),
+        (4, "leagues", " sa ", 3),
+        (5, "endpoints", "matches", 1),
+        (6, "seed_resources", "areas", 1),
+        (7, "other", "ignored", 1),
+    ]
+    config = spark.createDataFrame(rows, "entry_id BIGINT, list_name STRING, value STRING, position INT")
+    got = {tuple(r) for r in build_manifest(config).collect()}
+    assert got == {
+        ("feed", "competitions", "PL", "matches", "/competitions/PL/matches"),
+        ("feed", "competitions", " sa ", "matches", "/competitions/ sa /matches"),
+        ("seed", "areas", None, None, "/areas"),
+    }
+    no_endpoints = config.where("list_name <> 'endpoints'")
+    assert {tuple(r) for r in build_manifest(no_endpoints).collect()} == {("seed", "areas", None, None, "/areas")}
