@@ -10,18 +10,24 @@ from pyspark.sql import functions as F
 
 
 def single_row_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows whose key occurs exactly once; keys with several rows are left out.
-
-    NULL keys are dropped.  The count and the kept row come from one
-    aggregation that combines partially before the shuffle, so a hot key costs
-    one row per map partition, not all of its rows in one task.
+    """The row of every key that holds exactly one distinct row.
+
+    Repeated identical rows count once; keys with two different rows are
+    left out, and NULL keys are dropped.  One aggregation per key keeps the
+    smallest and the largest row (compared field by field, NULLs equal) and
+    keeps the key when they are equal, so duplicates need no separate
+    ``distinct`` and the aggregation combines partially before the shuffle:
+    a hot key costs one row per map partition, not all its rows in one task.
     """
     values = [c for c in rows.columns if c not in keys]
     non_null = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    grouped = rows.where(non_null).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_rows"), F.first(F.struct(*values)).alias("_row")
+    if not values:
+        return rows.where(non_null).select(*keys).distinct()
+    row = F.struct(*values)
+    grouped = rows.where(non_null).groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    return grouped.where(F.col("_lo").eqNullSafe(F.col("_hi"))).select(
+        *keys, *[F.col(f"_lo.{c}").alias(c) for c in values]
     )
-    return grouped.where(F.col("_rows") == 1).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
 def differs(old: Column, new: Column, null_safe: bool) -> Column:

@@ -11,9 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchyard.functions.calendar import calendar_columns
 from pitchyard.functions.masks import DEFAULT_MASKED_FEEDS, mask_by_category
 from pitchyard.operators.history import open_versions
 from pitchyard.plans import staging
+from pitchyard.plans.records import MATCH_FIELD_NAMES, match_records
 
 # Checked columns of the type-2 dimensions (foundation year and competition
 # type are deliberately not checked: their changes do not open a version).
@@ -60,19 +62,25 @@ FACT_COLUMNS = [
 FACT_ALL_COLUMNS = tuple(c for c in FACT_COLUMNS if c != "match_id")
 
 
-def competition_batch(records: DataFrame) -> DataFrame:
-    """Staged competitions of a run's flat records, without ``run_ts``."""
-    return staging.competitions_from_records(records).drop("run_ts")
+# The batches below may repeat identical rows: the merges keep the one row
+# of each key (see ``single_row_per_key``) and a stored staged table is made
+# distinct when it is written, so no batch pays for its own ``distinct``.
+
+
+def competition_batch(match_envelopes: DataFrame) -> DataFrame:
+    """Competitions of a run's match lines, without ``run_ts``."""
+    return staging.competition_staging(match_envelopes, distinct=False).drop("run_ts")
 
 
 def team_batch(team_envelopes: DataFrame, known: DataFrame) -> DataFrame:
-    """Staged teams of the run(s) without ``run_ts``."""
-    return staging.team_staging(team_envelopes, known).drop("run_ts")
+    """Teams of the run's team lines, without ``run_ts``."""
+    return staging.team_staging(team_envelopes, known, distinct=False).drop("run_ts")
 
 
-def calendar_batch(records: DataFrame) -> DataFrame:
-    """One calendar row per distinct kickoff of a run's flat records."""
-    return staging.calendar_from_records(records).drop("run_ts").distinct()
+def calendar_batch(match_envelopes: DataFrame) -> DataFrame:
+    """One calendar row per kickoff record of a run's match lines."""
+    kickoffs = match_records(match_envelopes, ["utc_timestamp"]).where(F.col("utc_timestamp").isNotNull())
+    return kickoffs.select(*calendar_columns(F.col("utc_timestamp")))
 
 
 def winner_lookup(seasons: DataFrame, teams: DataFrame) -> DataFrame:
@@ -84,39 +92,38 @@ def winner_lookup(seasons: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def season_batch(
-    records: DataFrame,
+    match_envelopes: DataFrame,
     competitions: DataFrame,
     teams: DataFrame,
     masked: Sequence[str] = DEFAULT_MASKED_FEEDS,
 ) -> DataFrame:
-    """Seasons of a run's flat records with surrogate keys of the open
-    competition and winner versions, as distinct rows in the season table's
-    layout."""
-    staged = staging.seasons_from_records(records, masked).drop("run_ts")
+    """Seasons of a run's match lines with surrogate keys of the open
+    competition and winner versions, in the season table's layout."""
+    staged = staging.season_staging(match_envelopes, masked).drop("run_ts")
     comp = open_versions(competitions).select(
         F.col("competition_id").alias("_competition_id"), F.col("scd_id").alias("_competition_key")
     )
     with_comp = staged.join(comp, staged["competition_id"] == comp["_competition_id"], "left")
     with_comp = with_comp.drop("competition_id", "_competition_id").withColumnRenamed("_competition_key", "competition_id")
-    return winner_lookup(with_comp, teams).select(*SEASON_COLUMNS).distinct()
+    return winner_lookup(with_comp, teams).select(*SEASON_COLUMNS)
 
 
 def match_batch(
-    records: DataFrame,
+    match_envelopes: DataFrame,
     competitions: DataFrame,
     teams: DataFrame,
     seasons: DataFrame,
     calendar: DataFrame,
     areas: DataFrame,
 ) -> DataFrame:
-    """Distinct match records of the run with six dimension lookups.
+    """Match records of the run with six dimension lookups.
 
     Competition and teams resolve to the scd_id of their open versions;
     season, kickoff and area resolve only when the dimension holds them
     (a miss gives NULL, not an orphan).  Matchday, stage and group are masked
     by the resolved competition version's type.
     """
-    records = staging.dedupe_records(records).drop("run_ts", "source_name")
+    records = match_records(match_envelopes, MATCH_FIELD_NAMES)
     comp = open_versions(competitions).select(
         F.col("competition_id").alias("_c_id"), F.col("scd_id").alias("_c_key"), F.col("type").alias("_c_type")
     )
@@ -154,4 +161,4 @@ def match_batch(
         matchday.alias("season_matchday"),
         stage.alias("competition_stage"),
         group.alias("competition_group"),
-    ).distinct()
+    )

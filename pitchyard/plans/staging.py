@@ -51,29 +51,6 @@ SEASON_FIELDS = [
     "matches_total",
 ]
 
-# Every record field a daily run's models read: unnested once per run.
-RUN_RECORD_FIELDS = [
-    "run_ts",
-    "source_name",
-    *MATCH_FIELD_NAMES,
-    "competition_name",
-    "competition_type",
-    "competition_emblem",
-    "matches_total",
-    "matches_played",
-    "record_competition_id",
-    "season_winner",
-    "start_date",
-    "end_date",
-    "current_matchday",
-]
-
-
-def run_records(match_envelopes: DataFrame) -> DataFrame:
-    """The flat records every model of a daily run reads."""
-    return match_records(match_envelopes, RUN_RECORD_FIELDS)
-
-
 def dedupe_records(records: DataFrame) -> DataFrame:
     """Distinct (run_ts, source_name, match fields) of flat records."""
     return records.select("run_ts", "source_name", *MATCH_FIELD_NAMES).distinct()
@@ -100,6 +77,11 @@ def kickoff_calendar(match_envelopes: DataFrame) -> DataFrame:
     return kickoffs.select(*calendar_columns(F.col("ts")))
 
 
+def run_calendar(match_envelopes: DataFrame) -> DataFrame:
+    """Per run, one calendar row per distinct non-NULL kickoff (with run_ts)."""
+    return calendar_from_records(match_records(match_envelopes, ["run_ts", "utc_timestamp"]))
+
+
 def calendar_from_records(records: DataFrame) -> DataFrame:
     """Per run, one calendar row per distinct non-NULL kickoff (with run_ts)."""
     kickoffs = records.select("run_ts", F.col("utc_timestamp").alias("ts")).where(F.col("ts").isNotNull()).distinct()
@@ -118,12 +100,13 @@ def competitions_from_records(records: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def competition_staging(match_envelopes: DataFrame) -> DataFrame:
+def competition_staging(match_envelopes: DataFrame, distinct: bool = True) -> DataFrame:
     """Per run, distinct competitions of the match feeds.
 
     Identity (id, name, type, emblem) comes from the envelope, the area from
     each record; a line without records contributes nothing, and a feed
-    whose records name two areas gives two rows.
+    whose records name two areas gives two rows.  ``distinct=False`` leaves
+    one row per record for a consumer that deduplicates anyway.
     """
     rows = match_envelopes.select(
         "run_ts",
@@ -133,14 +116,14 @@ def competition_staging(match_envelopes: DataFrame) -> DataFrame:
         F.col("competition.type").alias("type"),
         F.col("competition.emblem").alias("emblem"),
     )
-    return rows.distinct()
+    return rows.distinct() if distinct else rows
 
 
 def known_competitions(match_envelopes: DataFrame) -> DataFrame:
     """(competition_id, first_run_ts): the first run in which a match line of
     the competition carried at least one record."""
     return (
-        match_envelopes.where(F.size("matches") > 0)
+        match_envelopes.where(F.size("matches.id") > 0)
         .where(F.col("competition.id").isNotNull())
         .groupBy(F.col("competition.id").alias("competition_id"))
         .agg(F.min("run_ts").alias("first_run_ts"))
@@ -157,18 +140,20 @@ def known_from_records(records: DataFrame) -> DataFrame:
     )
 
 
-def team_staging(team_envelopes: DataFrame, known: DataFrame) -> DataFrame:
+def team_staging(team_envelopes: DataFrame, known: DataFrame, distinct: bool = True) -> DataFrame:
     """Per run, distinct teams of competitions known by that run.
 
     ``known`` is (competition_id, first_run_ts) as from
     :func:`known_competitions`; a team line counts when its competition had a
     match record in that run or earlier.  Teams of a competition that never
     had a match are dropped.  A team listed by two feeds collapses to one row
-    only when every column agrees.
+    only when every column agrees.  ``distinct=False`` leaves repeated rows
+    for a consumer that deduplicates anyway.
     """
     teams = team_records(team_envelopes)
     cond = (teams["competition_id"] == known["competition_id"]) & (known["first_run_ts"] <= teams["run_ts"])
-    return teams.join(known, cond, "left_semi").select(*STAGED_TEAM_COLUMNS).distinct()
+    rows = teams.join(known, cond, "left_semi").select(*STAGED_TEAM_COLUMNS)
+    return rows.distinct() if distinct else rows
 
 
 def seasons_from_records(records: DataFrame, masked: Sequence[str] = DEFAULT_MASKED_FEEDS) -> DataFrame:

@@ -30,7 +30,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
 
 from pitchyard.functions.masks import DEFAULT_MASKED_FEEDS
 from pitchyard.operators.history import apply_delta, insert_new, scd2_merge, upsert_delta
@@ -258,17 +257,13 @@ class Warehouse:
         previous_run = last["run_ts"] if last is not None else None
         attempt = f"{self.root}/attempts/{_run_key(run_ts)}-{uuid.uuid4().hex[:8]}"
         run = F.lit(run_ts).cast("timestamp")
-        # The run's match records are unnested once and shared by every
-        # model of the run; the cache is only a shortcut (lost blocks are
-        # recomputed from the envelopes), released when the run ends.
-        records = staging.run_records(match_envelopes.where(F.col("run_ts") == run)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return self._apply(run_ts, run, records, team_envelopes.where(F.col("run_ts") == run), area_payloads,
-                               options, locations, previous_run, attempt)
-        finally:
-            records.unpersist()
-
-    def _apply(self, run_ts, run, records, t_run, area_payloads, options, locations, previous_run, attempt) -> bool:
+        # Each model scans the run's envelopes for the nested fields it reads
+        # only (the run filter and the field pruning reach the Parquet scan).
+        m_run = match_envelopes.where(F.col("run_ts") == run)
+        t_run = team_envelopes.where(F.col("run_ts") == run)
+        return self._apply(run_ts, run, m_run, t_run, area_payloads, options, locations, previous_run, attempt)
+
+    def _apply(self, run_ts, run, m_run, t_run, area_payloads, options, locations, previous_run, attempt) -> bool:
         """Build, check and write every needed table of one run into its
         attempt folder, then commit the run with one log row."""
         spark = self.spark
@@ -300,7 +295,7 @@ class Warehouse:
             # Staged batches are stored only when checks read them or they
             # are kept as a report.
             if options.gate or options.check or options.keep_staged:
-                staged[name] = self._write(df, f"{attempt}/{name}")
+                staged[name] = self._write(df.distinct(), f"{attempt}/{name}")
                 if options.keep_staged:
                     locations[f"report:{name}"] = f"{attempt}/{name}"
             else:
@@ -347,7 +342,7 @@ class Warehouse:
                 )
 
         if allowed("dim_competition"):
-            stage("stg_competition", models.competition_batch(records))
+            stage("stg_competition", models.competition_batch(m_run))
             if passes("dim_competition"):
                 keep(
                     "dim_competition",
@@ -363,7 +358,7 @@ class Warehouse:
                 blocked.add("dim_competition")
 
         if allowed("known_competitions"):
-            fresh = staging.known_from_records(records)
+            fresh = staging.known_competitions(m_run)
             known = fresh if current("known_competitions") is None else current("known_competitions").unionByName(fresh)
             keep("known_competitions", known.groupBy("competition_id").agg(F.min("first_run_ts").alias("first_run_ts")))
 
@@ -384,7 +379,7 @@ class Warehouse:
                 blocked.add("dim_team")
 
         if allowed("dim_datetime"):
-            stage("stg_datetime", models.calendar_batch(records))
+            stage("stg_datetime", models.calendar_batch(m_run))
             if passes("dim_datetime"):
                 merged, _ = insert_new(current("dim_datetime"), staged["stg_datetime"], "datetime_id", "utc_timestamp")
                 keep("dim_datetime", merged)
@@ -394,7 +389,7 @@ class Warehouse:
         if allowed("dim_season"):
             stage(
                 "stg_season",
-                models.season_batch(records, current("dim_competition"), current("dim_team"), options.masked_feeds),
+                models.season_batch(m_run, current("dim_competition"), current("dim_team"), options.masked_feeds),
             )
             if passes("dim_season"):
                 delta = upsert_delta(
@@ -417,7 +412,7 @@ class Warehouse:
             stage(
                 "stg_matches",
                 models.match_batch(
-                    records,
+                    m_run,
                     current("dim_competition"),
                     current("dim_team"),
                     current("dim_season"),

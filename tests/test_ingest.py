@@ -130,3 +130,14 @@ def test_manifest_rules_on_small_config(spark):
     }
     no_endpoints = config.where("list_name <> 'endpoints'")
     assert {tuple(r) for r in build_manifest(no_endpoints).collect()} == {("seed", "areas", None, None, "/areas")}
+
+
+def test_raw_tables_read_their_landed_lines(spark, sf001):
+    dw = "raw_tables_test_dw"
+    registered = {r["table_name"]: r["lines"] for r in ingest.register_raw_feed_tables(spark, sf001, dw).collect()}
+    for name, lines in list(registered.items())[:3]:
+        assert spark.table(f"{dw}_raw.`{name}`").count() == lines
+    loaded = {r["table_name"]: r["rows_loaded"] for r in ingest.load_raw_feed_tables(spark, sf001, dw).collect()}
+    assert loaded == registered
+    for name, rows in list(loaded.items())[:3]:
+        assert spark.table(f"{dw}_raw.`{name}`").count() == rows
