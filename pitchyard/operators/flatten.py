@@ -10,16 +10,6 @@ from pyspark.sql import functions as F
 RECORD = "_record"
 
 
-def explode_records(envelopes: DataFrame, array_column: str, keep: Sequence[str] | None = None) -> DataFrame:
-    """One row per element of ``array_column`` as struct column ``_record``.
-
-    Parent columns in ``keep`` (all columns when None) stay in scope.  An
-    empty or NULL array gives no row (an inner explode, not ``explode_outer``).
-    """
-    parents = [F.col(c) for c in (keep if keep is not None else envelopes.columns) if c != array_column]
-    return envelopes.select(*parents, F.explode(F.col(array_column)).alias(RECORD))
-
-
 # Up to this many fields, elements are unnested field by field so the scan
 # reads only those leaves; beyond it, whole elements are exploded, which
 # costs less CPU when a job reads most of an element anyway.
@@ -53,13 +43,3 @@ def explode_fields(
         values = [F.col(f"{RECORD}.{path}").alias(name) for name, path in fields.items()]
     names = [c if isinstance(c, str) else exploded.columns[i] for i, c in enumerate(keep)]
     return exploded.select(*names, *values)
-
-
-def project(rows: DataFrame, mapping: Mapping[str, Column | str]) -> DataFrame:
-    """Select and rename: ``{output name: column or dotted path}``, in order."""
-    return rows.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
-
-
-def record(path: str) -> Column:
-    """A field of the exploded record, by dotted path."""
-    return F.col(f"{RECORD}.{path}")

@@ -13,8 +13,3 @@ from importlib import resources
 def reference_sql(name: str) -> str:
     """The SQL text of ``<name>.sql`` in this folder."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-
-
-def available() -> list[str]:
-    """Names of all reference SQL files."""
-    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))

@@ -88,18 +88,6 @@ def calendar_from_records(records: DataFrame) -> DataFrame:
     return kickoffs.select("run_ts", *calendar_columns(F.col("ts")))
 
 
-def competitions_from_records(records: DataFrame) -> DataFrame:
-    """Per run, distinct (competition_id, area_id, name, type, emblem)."""
-    return records.select(
-        "run_ts",
-        "competition_id",
-        "area_id",
-        F.col("competition_name").alias("name"),
-        F.col("competition_type").alias("type"),
-        F.col("competition_emblem").alias("emblem"),
-    ).distinct()
-
-
 def competition_staging(match_envelopes: DataFrame, distinct: bool = True) -> DataFrame:
     """Per run, distinct competitions of the match feeds.
 
@@ -130,16 +118,6 @@ def known_competitions(match_envelopes: DataFrame) -> DataFrame:
     )
 
 
-def known_from_records(records: DataFrame) -> DataFrame:
-    """(competition_id, first_run_ts) from flat records (a record exists only
-    for lines that carry one)."""
-    return (
-        records.where(F.col("competition_id").isNotNull())
-        .groupBy("competition_id")
-        .agg(F.min("run_ts").alias("first_run_ts"))
-    )
-
-
 def team_staging(team_envelopes: DataFrame, known: DataFrame, distinct: bool = True) -> DataFrame:
     """Per run, distinct teams of competitions known by that run.
 
