@@ -69,11 +69,13 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray = WORD_
     return starts, (hashes ^ hashes >> np.uint64(29)) * _MIX
 
 
-def code_points(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-cased code points of all texts, and the offsets of the texts among them."""
+def code_points(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of all texts, lower-cased if asked for, and the offsets of the texts among them."""
     points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le", "replace"), dtype=np.uint32)
     leads = np.zeros(len(data) + 1, dtype=np.int64)
     np.cumsum((data & 0xC0) != 0x80, out=leads[1:])
+    if not lower:
+        return points, leads[offsets]
     small = points < len(_LOWER_POINTS)
     return np.where(small, _LOWER_POINTS[np.where(small, points, 0)], points), leads[offsets]
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchyard.llm.ordinal import fit_cumulative_link, logistic
 from pitchyard.llm.tables import read_table, sample_per_class
 from pitchyard.llm.text_features import buckets, hashed_words, text_slices, text_sums
 
@@ -39,17 +40,13 @@ class SeverityModel:
         """Expected severity of every text; nulls and texts without a known word have the lowest."""
         found = [self._levels(data, offsets) for data, offsets in text_slices(texts)]
         levels = np.concatenate(found) if found else np.empty(0)
-        return _logistic(levels[:, None] - self.thresholds).sum(axis=1)
+        return logistic(levels[:, None] - self.thresholds).sum(axis=1)
 
     def _levels(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         places, words = present_words(data, offsets, self.weights != 0)
         return text_sums(self.weights[words], places, offsets)
 
 
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(values, -40, 40)))
-
-
 def present_words(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Place and bucket of each text's different (``wanted``) words, in the order of texts."""
     places, hashes = hashed_words(data, offsets)
@@ -93,49 +90,12 @@ def fit_severity(grades: np.ndarray, rows: np.ndarray, words: np.ndarray) -> Sev
         place = np.full(1 << BITS, -1)
         place[chosen] = np.arange(len(chosen))
         held = place[words] >= 0
-        found, thresholds = _maximise(grades, rows[held], place[words[held]], len(chosen), penalty, turns)
+        found, thresholds = fit_cumulative_link(grades, GRADES, rows[held], place[words[held]], len(chosen), penalty, turns)
         chosen, found = chosen[found != 0], found[found != 0]
     weights[chosen] = found
     return SeverityModel(weights, thresholds)
 
 
-def _maximise(grades: np.ndarray, rows: np.ndarray, words: np.ndarray, width: int, penalty: float, turns: int) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds of the highest cumulative-link likelihood less an L1 penalty.
-
-    Accelerated proximal steps on features of unit size, so that rare and
-    common words are penalised alike.
-    """
-    count = len(grades)
-    size = np.sqrt(np.maximum(np.bincount(words, minlength=width), 1) / count)
-    scale = 1 / size[words]
-
-    def levels(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(rows, weights=weights[words] * scale, minlength=count)
-
-    def back(values: np.ndarray) -> np.ndarray:
-        return np.bincount(words, weights=values[rows] * scale, minlength=width) / count
-
-    probe = np.ones(width)
-    for _ in range(20):
-        probe = back(levels(probe / max(np.linalg.norm(probe), 1e-9)))
-    step = 1 / (1 + np.linalg.norm(probe) / 4)
-    weights, thresholds, speed = np.zeros(width), np.arange(GRADES - 1, dtype=float), 1.0
-    ahead = weights
-    for _ in range(turns):
-        level = levels(ahead)
-        bounds = np.concatenate([[-np.inf], thresholds, [np.inf]])
-        upper, lower = (_logistic(bounds[grades + k] - level) for k in (1, 0))
-        share = np.maximum(upper - lower, 1e-9)
-        moved = ahead + step * back(upper + lower - 1)
-        moved = np.sign(moved) * np.maximum(np.abs(moved) - step * penalty, 0)
-        up, down = upper * (1 - upper) / share, lower * (1 - lower) / share
-        rise = [up[grades == k].sum() - down[grades == k + 1].sum() for k in range(GRADES - 1)]
-        thresholds = np.maximum.accumulate(thresholds + np.array(rise) / count)
-        faster = (1 + np.sqrt(1 + 4 * speed * speed)) / 2
-        ahead, weights, speed = moved + (speed - 1) / faster * (moved - weights), moved, faster
-    return weights / size, thresholds
-
-
 def train_severity(labelled: DataFrame, text_col: str, toxic_col: str, clean_per_toxic: float) -> SeverityModel:
     """Fit on all rows of ``labelled``, a sample small enough for one machine.
 
