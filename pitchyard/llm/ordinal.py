@@ -11,14 +11,15 @@ def logistic(values: np.ndarray) -> np.ndarray:
 
 
 def fit_cumulative_link(
-    grades: np.ndarray, levels: int, rows: np.ndarray, columns: np.ndarray, width: int, penalty: float, turns: int, values: np.ndarray | None = None
+    grades: np.ndarray, levels: int, rows: np.ndarray, columns: np.ndarray, width: int, penalty: float, turns: int, values: np.ndarray | None = None, rising: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of the highest cumulative-link likelihood less an L1 penalty.
 
     ``grades`` run from 0 to ``levels - 1``; two levels make it a logistic
     regression.  Features are sparse: the entry at ``rows``, ``columns`` is 1
     or the one in ``values``.  Accelerated proximal steps run on features of
-    unit size, so that rare and common ones are penalised alike.
+    unit size, so that rare and common ones are penalised alike.  With
+    ``rising``, no weight falls below zero.
     """
     count = len(grades)
     entries = np.ones(len(rows)) if values is None else values
@@ -44,7 +45,7 @@ def fit_cumulative_link(
         upper, lower = (logistic(bounds[grades + k] - level) for k in (1, 0))
         share = np.maximum(upper - lower, 1e-9)
         moved = ahead + step * back(upper + lower - 1)
-        moved = np.sign(moved) * np.maximum(np.abs(moved) - step * penalty, 0)
+        moved = np.where(rising & (moved < 0), 0, np.sign(moved) * np.maximum(np.abs(moved) - step * penalty, 0))
         up, down = upper * (1 - upper) / share, lower * (1 - lower) / share
         rise = [up[grades == k].sum() - down[grades == k + 1].sum() for k in range(levels - 1)]
         thresholds = np.maximum.accumulate(thresholds + np.array(rise) / count)

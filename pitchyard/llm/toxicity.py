@@ -79,7 +79,8 @@ def fit_severity(grades: np.ndarray, rows: np.ndarray, words: np.ndarray) -> Sev
 
     A first fit with a strong L1 penalty selects the words with real evidence,
     so that the many harmless words of a long text add nothing.  A second fit
-    gives these their full weight.  Without both clean and toxic texts the
+    gives these their full weight.  Words can only raise the severity, so a
+    short text is not suspicious for the common words it lacks.  Without both clean and toxic texts the
     model calls every text clean.
     """
     weights = np.zeros(1 << BITS)
@@ -90,7 +91,7 @@ def fit_severity(grades: np.ndarray, rows: np.ndarray, words: np.ndarray) -> Sev
         place = np.full(1 << BITS, -1)
         place[chosen] = np.arange(len(chosen))
         held = place[words] >= 0
-        found, thresholds = fit_cumulative_link(grades, GRADES, rows[held], place[words[held]], len(chosen), penalty, turns)
+        found, thresholds = fit_cumulative_link(grades, GRADES, rows[held], place[words[held]], len(chosen), penalty, turns, rising=True)
         chosen, found = chosen[found != 0], found[found != 0]
     weights[chosen] = found
     return SeverityModel(weights, thresholds)
