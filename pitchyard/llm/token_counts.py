@@ -20,7 +20,7 @@ from pitchyard.llm.tables import read_table
 
 SPACE = "▁"
 #: Nodes and words that a process holds before it starts over.
-KNOWN_NODES = 400_000
+KNOWN_NODES = 1_000_000
 
 
 def unigram_scores(model_path: str) -> dict[str, float]:
@@ -35,7 +35,7 @@ def unigram_scores(model_path: str) -> dict[str, float]:
     return {model.id_to_piece(i): -math.log(rank) - total for rank, i in enumerate(plain, 1)}
 
 
-@dataclass
+@dataclass(slots=True)
 class _Node:
     score: float
     tokens: int
@@ -71,26 +71,26 @@ class UnigramCounter:
                 score, tokens = path[start].score + piece, path[start].tokens + 1
         return _Node(score, tokens)
 
-    def tokens(self, word: str) -> int:
-        """Number of tokens of ``word``."""
-        found = self._words.get(word)
-        if found is None:
-            node, path = self._root, [self._root]
-            for end, char in enumerate(word, 1):
-                child = node.next.get(char)
-                if child is None:
-                    child = node.next[char] = self._grown(path, word, end)
-                    self._nodes += 1
-                node = child
-                path.append(node)
-            found = self._words[word] = node.tokens
-        return found
+    def _tokens(self, word: str) -> int:
+        """Number of tokens of ``word``, whose nodes are made where no earlier word has made them."""
+        node, path = self._root, [self._root]
+        for end, char in enumerate(word, 1):
+            child = node.next.get(char)
+            if child is None:
+                child = node.next[char] = self._grown(path, word, end)
+                self._nodes += 1
+            node = child
+            path.append(node)
+        return node.tokens
 
     def count(self, text: str | None) -> int:
         """Number of tokens of ``text``, each word counting the space before it."""
         if self._nodes + len(self._words) > KNOWN_NODES:
             self._start_over()
-        return sum(self.tokens(SPACE + word) for word in (text or "").split())
+        known, words = self._words, (text or "").split()
+        for word in set(words).difference(known):
+            known[word] = self._tokens(SPACE + word)
+        return sum(map(known.__getitem__, words))
 
 
 _counters: dict[str, UnigramCounter] = {}
