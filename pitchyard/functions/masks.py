@@ -51,6 +51,7 @@ def season_progress(total: Column, played: Column) -> tuple[Column, Column]:
 
 def winner_name(raw: Column) -> Column:
     """A season winner's name: the raw text, or its ``name`` member when the
-    feed sent a JSON object instead of a plain name."""
-    is_object = F.startswith(F.ltrim(raw), F.lit("{"))
+    feed sent a JSON object instead of a plain name.  Text that only looks
+    like an object is a name."""
+    is_object = F.startswith(F.ltrim(raw), F.lit("{")) & F.get_json_object(raw, "$").isNotNull()
     return F.when(is_object, F.get_json_object(raw, "$.name")).otherwise(raw)

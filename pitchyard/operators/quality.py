@@ -25,11 +25,6 @@ def duplicated_values(rows: DataFrame, column: str, by: Sequence[str] = ()) -> D
     )
 
 
-def null_rows(rows: DataFrame, column: str) -> DataFrame:
-    """Rows where ``column`` is NULL."""
-    return rows.where(F.col(column).isNull())
-
-
 def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-NULL ``column`` has no ``parent_column`` match."""
     keys = parent.select(F.col(parent_column).alias("_parent_key")).where(F.col("_parent_key").isNotNull())

@@ -9,7 +9,8 @@ s AS (
                                '^[\s\x0B\x{85}\p{Z}]+|[\s\x0B\x{85}\p{Z}]+$', '', 'g'), '') AS address, t.venue
   FROM teams WHERE EXISTS (SELECT 1 FROM known k WHERE k.competition_id = teams.competition_id
                            AND k.first_run_ts <= teams.run_ts)
-)
-SELECT timezone('UTC', run_ts) AS run_ts, 'team_id' AS column_name, count_if(team_id IS NULL) AS failures FROM s GROUP BY run_ts
-UNION ALL SELECT timezone('UTC', run_ts), 'area_id', count_if(area_id IS NULL) FROM s GROUP BY run_ts
-UNION ALL SELECT timezone('UTC', run_ts), 'name', count_if(name IS NULL) FROM s GROUP BY run_ts
+), runs AS (SELECT DISTINCT run_ts FROM team_envelopes)
+SELECT timezone('UTC', runs.run_ts) AS run_ts, 'team_id' AS column_name,
+       (SELECT count(*) FROM s WHERE s.run_ts = runs.run_ts AND team_id IS NULL) AS failures FROM runs
+UNION ALL SELECT timezone('UTC', runs.run_ts), 'area_id', (SELECT count(*) FROM s WHERE s.run_ts = runs.run_ts AND area_id IS NULL) FROM runs
+UNION ALL SELECT timezone('UTC', runs.run_ts), 'name', (SELECT count(*) FROM s WHERE s.run_ts = runs.run_ts AND name IS NULL) FROM runs

@@ -10,11 +10,11 @@ WITH s AS (
          resultSet.count AS matches_total,
          CASE WHEN resultSet.count - resultSet.played = 0 THEN 'FINISHED' ELSE 'ONGOING' END AS status
   FROM (SELECT *, unnest(matches) AS m FROM match_envelopes)
-), runs AS (SELECT DISTINCT run_ts FROM s)
+), runs AS (SELECT DISTINCT run_ts FROM match_envelopes)
 SELECT timezone('UTC', runs.run_ts) AS run_ts, 'season_id' AS column_name, 'unique' AS check_name,
        (SELECT count(*) FROM (SELECT season_id FROM s WHERE s.run_ts = runs.run_ts AND season_id IS NOT NULL
                               GROUP BY season_id HAVING count(*) > 1)) AS failures
 FROM runs
-UNION ALL SELECT timezone('UTC', run_ts), 'season_id', 'not_null', count_if(season_id IS NULL) FROM s GROUP BY run_ts
-UNION ALL SELECT timezone('UTC', run_ts), 'competition_id', 'not_null', count_if(competition_id IS NULL) FROM s GROUP BY run_ts
-UNION ALL SELECT timezone('UTC', run_ts), 'matches_total', 'not_null', count_if(matches_total IS NULL) FROM s GROUP BY run_ts
+UNION ALL SELECT timezone('UTC', runs.run_ts), 'season_id', 'not_null', (SELECT count(*) FROM s WHERE s.run_ts = runs.run_ts AND season_id IS NULL) FROM runs
+UNION ALL SELECT timezone('UTC', runs.run_ts), 'competition_id', 'not_null', (SELECT count(*) FROM s WHERE s.run_ts = runs.run_ts AND competition_id IS NULL) FROM runs
+UNION ALL SELECT timezone('UTC', runs.run_ts), 'matches_total', 'not_null', (SELECT count(*) FROM s WHERE s.run_ts = runs.run_ts AND matches_total IS NULL) FROM runs

@@ -77,17 +77,6 @@ def kickoff_calendar(match_envelopes: DataFrame) -> DataFrame:
     return kickoffs.select(*calendar_columns(F.col("ts")))
 
 
-def run_calendar(match_envelopes: DataFrame) -> DataFrame:
-    """Per run, one calendar row per distinct non-NULL kickoff (with run_ts)."""
-    return calendar_from_records(match_records(match_envelopes, ["run_ts", "utc_timestamp"]))
-
-
-def calendar_from_records(records: DataFrame) -> DataFrame:
-    """Per run, one calendar row per distinct non-NULL kickoff (with run_ts)."""
-    kickoffs = records.select("run_ts", F.col("utc_timestamp").alias("ts")).where(F.col("ts").isNotNull()).distinct()
-    return kickoffs.select("run_ts", *calendar_columns(F.col("ts")))
-
-
 def competition_staging(match_envelopes: DataFrame, distinct: bool = True) -> DataFrame:
     """Per run, distinct competitions of the match feeds.
 

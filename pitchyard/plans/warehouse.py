@@ -113,6 +113,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("attempt", T.StringType(), False),
         T.StructField("committed_at", T.TimestampType(), False),
         T.StructField("locations", T.MapType(T.StringType(), T.StringType()), False),
+        T.StructField("lines", T.LongType()),
     ]
 )
 
@@ -196,6 +197,8 @@ class Warehouse:
     def log(self) -> list:
         """Committed runs as rows of the run log (one row per run, small).
 
+        A run that is applied again, or that comes after later ones, undoes the
+        commits of all runs from it on: they were built on a state without it.
         The log is read once per job; this job is the warehouse's only writer
         and keeps its copy current as it commits.
         """
@@ -204,9 +207,15 @@ class Warehouse:
                 rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_dir).collect()
             except AnalysisException:
                 rows = []
-            self._log_cache = sorted(rows, key=lambda r: r["run_ts"])
+            self._log_cache = []
+            for row in sorted(rows, key=lambda r: r["committed_at"]):
+                self._enter(row)
         return self._log_cache
 
+    def _enter(self, row: Row) -> None:
+        """Put a commit behind those of earlier runs and undo the others."""
+        self._log_cache = [r for r in self._log_cache or [] if r["run_ts"] < row["run_ts"]] + [row]
+
     def last_commit(self):
         rows = self.log()
         return rows[-1] if rows else None
@@ -248,11 +257,16 @@ class Warehouse:
         team_envelopes: DataFrame,
         area_payloads: DataFrame,
         options: RefreshOptions = RefreshOptions(),
+        lines: int | None = None,
     ) -> bool:
-        """Apply one run; returns False when the run is already committed."""
-        last = self.last_commit()
-        if last is not None and run_ts <= last["run_ts"]:
+        """Apply one run on top of the last commit of an earlier run.
+
+        Returns False when the run is already committed with as many ``lines``.
+        """
+        if any(r["run_ts"] == run_ts and r["lines"] == lines for r in self.log()):
             return False
+        earlier = [r for r in self.log() if r["run_ts"] < run_ts]
+        last = earlier[-1] if earlier else None
         locations = dict(last["locations"]) if last is not None else {}
         previous_run = last["run_ts"] if last is not None else None
         attempt = f"{self.root}/attempts/{_run_key(run_ts)}-{uuid.uuid4().hex[:8]}"
@@ -261,9 +275,9 @@ class Warehouse:
         # only (the run filter and the field pruning reach the Parquet scan).
         m_run = match_envelopes.where(F.col("run_ts") == run)
         t_run = team_envelopes.where(F.col("run_ts") == run)
-        return self._apply(run_ts, run, m_run, t_run, area_payloads, options, locations, previous_run, attempt)
+        return self._apply(run_ts, run, m_run, t_run, area_payloads, options, locations, previous_run, attempt, lines)
 
-    def _apply(self, run_ts, run, m_run, t_run, area_payloads, options, locations, previous_run, attempt) -> bool:
+    def _apply(self, run_ts, run, m_run, t_run, area_payloads, options, locations, previous_run, attempt, lines) -> bool:
         """Build, check and write every needed table of one run into its
         attempt folder, then commit the run with one log row."""
         spark = self.spark
@@ -449,9 +463,9 @@ class Warehouse:
         spark.createDataFrame(report, REPORT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{attempt}/run_report")
         locations["report:run_report"] = f"{attempt}/run_report"
 
-        entry = (run_ts, attempt, datetime.now(timezone.utc).replace(tzinfo=None), locations)
+        entry = (run_ts, attempt, datetime.now(timezone.utc).replace(tzinfo=None), locations, lines)
         spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_dir)
-        self._log_cache = [*self.log(), Row(run_ts=run_ts, attempt=attempt, committed_at=entry[2], locations=locations)]
+        self._enter(Row(run_ts=run_ts, attempt=attempt, committed_at=entry[2], locations=locations, lines=lines))
         return True
 
 
@@ -462,6 +476,13 @@ def run_timestamps(match_envelopes: DataFrame, team_envelopes: DataFrame) -> lis
     return sorted(r["run_ts"] for r in runs.collect())
 
 
+def lines_per_run(match_envelopes: DataFrame, team_envelopes: DataFrame) -> dict[datetime, int]:
+    """How many different lines each scheduled run has landed so far."""
+    ids = [e.select("run_ts", F.lit(kind).alias("kind"), "envelope_id") for kind, e in enumerate((match_envelopes, team_envelopes))]
+    counts = ids[0].unionAll(ids[1]).groupBy("run_ts").agg(F.count_distinct("kind", "envelope_id").alias("lines"))
+    return {r["run_ts"]: r["lines"] for r in counts.collect()}
+
+
 def refresh_warehouse(
     spark: SparkSession,
     folder: str,
@@ -470,11 +491,20 @@ def refresh_warehouse(
     runs: Sequence[datetime] | None = None,
 ) -> Warehouse:
     """Apply every run of the landed feeds in ``folder`` to the warehouse at
-    ``root`` (or the given ``runs``), skipping runs already committed."""
+    ``root`` (or the given ``runs``), skipping runs already committed.
+
+    A run that arrives after later ones, or whose lines have grown since it
+    was committed, is applied in its place, and all later runs again after it.
+    So late data ends up where it would have been in time.
+    """
     matches = raw.match_envelopes(spark, folder)
     teams = raw.team_envelopes(spark, folder)
     payloads = raw.area_payloads(spark, folder)
     warehouse = Warehouse(spark, root)
-    for run_ts in runs if runs is not None else run_timestamps(matches, teams):
-        warehouse.apply_run(run_ts, matches, teams, payloads, options)
+    lines = lines_per_run(matches, teams)
+    committed = {r["run_ts"]: r["lines"] for r in warehouse.log()}
+    asked = lines if runs is None else runs
+    changed = [run_ts for run_ts in asked if run_ts not in committed or committed[run_ts] != lines.get(run_ts)]
+    for run_ts in sorted(r for r in {*changed, *committed} if changed and r >= min(changed)):
+        warehouse.apply_run(run_ts, matches, teams, payloads, options, lines.get(run_ts))
     return warehouse

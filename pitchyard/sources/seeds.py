@@ -10,7 +10,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""'}
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_seed_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -22,9 +30,14 @@ def write_seed_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 
 def read_seed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read seed CSV with a fixed schema; an empty field reads as NULL."""
+    """Read seed CSV with a fixed schema.
+
+    An unquoted empty field reads as NULL and a quoted one as an empty string:
+    the reader swaps unquoted empty fields for ``nullValue``, so that is a
+    character that no text holds.
+    """
     return (
         spark.read.schema(schema)
-        .options(header="true", quote='"', escape='"', nullValue="", multiLine="true", mode="FAILFAST")
+        .options(header="true", quote='"', escape='"', nullValue="\0", multiLine="true", mode="FAILFAST")
         .csv(path)
     )

@@ -76,3 +76,19 @@ def test_gate_blocks_a_failing_table_and_its_dependents(spark, sf001):
             assert (run_ts, "fact_matches") not in written
     # Every committed table still reads back.
     assert Warehouse(spark, root).table("dim_area") is not None
+
+
+def test_late_runs_and_lines_end_up_in_their_place(spark, sf001, built, tmp_path):
+    full, _ = built
+    matches, teams = tables.match_envelopes(spark, sf001), tables.team_envelopes(spark, sf001)
+    runs = run_timestamps(matches, teams)
+    in_time = (F.col("run_ts") != F.lit(runs[1])) & ((F.col("run_ts") != F.lit(runs[2])) | (F.col("envelope_id") % 3 > 0))
+    for name in ("match_envelopes", "team_envelopes", "area_payloads"):
+        rows = spark.read.parquet(f"{sf001}/{name}.parquet")
+        (rows if name == "area_payloads" else rows.where(in_time)).write.parquet(f"{tmp_path}/{name}.parquet")
+    root = new_work_dir(spark, "test-late")
+    early = refresh_warehouse(spark, str(tmp_path), root)
+    names = ("dim_competition", "dim_team", "dim_datetime", "dim_season", "fact_matches")
+    assert spark_rows(early.table("fact_matches")) != spark_rows(full.table("fact_matches"))
+    late = refresh_warehouse(spark, sf001, root)
+    assert {t: spark_rows(late.table(t)) for t in names} == {t: spark_rows(full.table(t)) for t in names}
