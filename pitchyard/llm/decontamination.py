@@ -4,7 +4,8 @@
    item's rarest shingles, so only windows around such shingles matter.  A
    window has as many words as its item.
 2. Each window gets a 64-bit SimHash of its words.  Cut into eight blocks, two
-   fingerprints within ``RADIUS`` bits agree in one block, so joins on the
+   fingerprints within ``RADIUS`` bits differ in at most one bit of some block.
+   Items are filed under every such value of their blocks, so joins on the
    blocks find every fingerprint within the radius.
 3. Candidates are verified by the exact weighted similarity of their shingles,
    each weighing as much as the number of times it occurs.
@@ -20,7 +21,8 @@ from pitchyard.llm.tables import read_table, written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 7
+#: Below twice the number of blocks, so that some block differs in one bit at most.
+RADIUS = 15
 
 
 def words_of(text: Column) -> Column:
@@ -119,11 +121,15 @@ def leaked_items(
         .select("id", "window.*")
     )
     marked = written(cut.select("id", "start", "length", shingles_of(F.col("words"), SHINGLE_WORDS).alias("shingles"), simhash_of(F.col("words")).alias("mark")), "marked-windows")
-    filed = known.select("item_id", "length", "item_mark", "item_shingles", F.posexplode(blocks_of(F.col("item_mark"))).alias("block", "bits"))
+    filed = known.select("item_id", "length", "item_mark", "item_shingles", F.posexplode(blocks_of(F.col("item_mark"))).alias("block", "own_bits"))
+    flips = [0, *(1 << bit for bit in range(8))]
+    filed = filed.select("*", F.explode(F.array(*[F.col("own_bits").bitwiseXOR(F.lit(flip)) for flip in flips])).alias("bits")).drop("own_bits")
+    apart = F.col("mark").bitwiseXOR(F.col("item_mark"))
+    close_blocks = F.transform(blocks_of(apart), lambda bits: F.bit_count(bits) <= 1)
     near = (
         marked.select("*", F.posexplode(blocks_of(F.col("mark"))).alias("block", "bits"))
         .join(filed, ["length", "block", "bits"])
-        .where(F.bit_count(F.col("mark").bitwiseXOR(F.col("item_mark"))) <= RADIUS)
+        .where((F.bit_count(apart) <= RADIUS) & (F.array_position(close_blocks, True) == F.col("block") + 1))  # once, by the first close block
     )
     alike = near.select("id", "item_id", "start", weighted_similarity(F.col("shingles"), F.col("item_shingles")).alias("similarity"))
     best = alike.where(F.col("similarity") >= SIMILARITY).groupBy("id", "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("start"))).alias("best"))
