@@ -22,6 +22,7 @@ def explode_fields(
     fields: Mapping[str, str],
     keep: Sequence[str | Column] = (),
     zip_max_fields: int = ZIP_MAX_FIELDS,
+    place: str | None = None,
 ) -> DataFrame:
     """One row per element of ``array_column`` with only the named fields.
 
@@ -31,15 +32,20 @@ def explode_fields(
     so the Parquet scan reads only those leaves of the nested array instead
     of whole elements (``explode`` of whole elements reads every leaf).  For
     many fields whole elements are exploded.  ``keep`` columns of the parent
-    row stay in scope.  Empty or NULL arrays give no row.
+    row stay in scope.  ``place`` names a column for the element's position in
+    the array.  Empty or NULL arrays give no row.
     """
     parents = [F.col(c) if isinstance(c, str) else c for c in keep]
+
+    def unnested(array: Column) -> Column:
+        return F.posexplode(array).alias(place, RECORD) if place else F.explode(array).alias(RECORD)
+
     if len(fields) <= zip_max_fields:
         element = F.arrays_zip(*[F.col(f"{array_column}.{path}").alias(name) for name, path in fields.items()])
-        exploded = rows.select(*parents, F.explode(element).alias(RECORD))
+        exploded = rows.select(*parents, unnested(element))
         values = [F.col(f"{RECORD}.{name}").alias(name) for name in fields]
     else:
-        exploded = rows.select(*parents, F.explode(F.col(array_column)).alias(RECORD))
+        exploded = rows.select(*parents, unnested(F.col(array_column)))
         values = [F.col(f"{RECORD}.{path}").alias(name) for name, path in fields.items()]
     names = [c if isinstance(c, str) else exploded.columns[i] for i, c in enumerate(keep)]
-    return exploded.select(*names, *values)
+    return exploded.select(*names, *([place] if place else []), *values)

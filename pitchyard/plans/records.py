@@ -55,6 +55,9 @@ LINE_PATHS = {
     "matches_played": "resultSet.played",
 }
 
+# A record's position in its line.
+PLACE = "place_in_line"
+
 # The match fields of a flat record, in output order (``competition_id`` is
 # the line's competition, not the record's).
 MATCH_FIELD_NAMES = [
@@ -99,19 +102,19 @@ def match_records(envelopes: DataFrame, fields: Sequence[str] | None = None) ->
     """One row per match record with the requested ``fields`` in order.
 
     Field names come from :data:`LINE_PATHS` (inherited from the line) and
-    :data:`RECORD_PATHS` (from the record).  The default is envelope_id,
+    :data:`RECORD_PATHS` (from the record), or are :data:`PLACE`.  The default is envelope_id,
     run_ts, source_name and the match fields.
     """
     wanted = list(fields) if fields is not None else ["envelope_id", "run_ts", "source_name", *MATCH_FIELD_NAMES]
     line = [n for n in wanted if n in LINE_PATHS]
-    rec = {n: RECORD_PATHS[n] for n in wanted if n not in LINE_PATHS}
-    unknown = [n for n in wanted if n not in LINE_PATHS and n not in RECORD_PATHS]
+    rec = {n: RECORD_PATHS[n] for n in wanted if n not in LINE_PATHS and n != PLACE}
+    unknown = [n for n in wanted if n not in LINE_PATHS and n not in RECORD_PATHS and n != PLACE]
     if unknown:
         raise ValueError(f"unknown record fields: {unknown}")
     if not rec:
         rec = {"match_id": "id"}
     keep = [F.col(LINE_PATHS[n]).alias(n) for n in line]
-    rows = explode_fields(envelopes, "matches", rec, keep)
+    rows = explode_fields(envelopes, "matches", rec, keep, place=PLACE if PLACE in wanted else None)
     return rows.select(*wanted)
 
 
