@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -109,7 +110,7 @@ class Scanner:
         Matches of one rule don't overlap: the next is the one that ends
         first, from its leftmost start to its furthest end.
         """
-        found = []
+        found, text = [], memoryview(text)  # slices of a long text are not copied
         for number, complete in enumerate(self.complete):
             done = 0
             for end, rules in ends:
@@ -137,12 +138,14 @@ class Scanner:
                 text = data[offsets[i] : offsets[i + 1]].tobytes()
                 own = slice(edges[i], edges[i + 1])
                 found = self.spans(text, list(zip((places[own] - offsets[i]).tolist(), rules[own].tolist(), strict=True)))
-                at = {edge: len(text[:edge].decode("utf-8", "replace")) for start, _, end in found for edge in (start, end)}
+                edge_bytes = sorted({edge for start, _, end in found for edge in (start, end)})
+                steps = (len(text[last:edge].decode("utf-8", "replace")) for last, edge in pairwise([0, *edge_bytes]))
+                at = dict(zip(edge_bytes, accumulate(steps), strict=True))
                 result.append([{"kind": self.rules[rule].kind, "start": at[start], "end": at[end]} for start, rule, end in found])
         return result
 
 
-def _furthest(automaton: Automaton, data: bytes) -> int:
+def _furthest(automaton: Automaton, data: memoryview) -> int:
     """Length of the longest match at the start of ``data``, or -1."""
     state, best = 0, 0 if automaton.accepts[0] else -1
     table, accepts = automaton.table, automaton.accepts
