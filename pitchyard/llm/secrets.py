@@ -226,10 +226,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def listed(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in base]
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base]
     return found.select(
         "doc_id",
         *counts,
-        F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
