@@ -16,7 +16,7 @@ folder unless a root is passed in.
 
 With ``gate=True`` the 33 data-quality checks run on every staged batch and
 a failing batch blocks its table and everything that depends on it for that
-run; with ``check=True`` they run and are reported without blocking.
+run (these are reported as skipped, and their checks without a result); with ``check=True`` they run and are reported without blocking.
 """
 
 from __future__ import annotations
@@ -60,6 +60,10 @@ DEPENDS_ON = {
     "fact_matches": ("dim_area", "dim_competition", "dim_team", "dim_datetime", "dim_season"),
 }
 
+# What else must have passed its checks first: teams are staged from the
+# competitions known so far.
+GATED_BY = {"dim_team": ("dim_competition",)}
+
 # Staged batch checked before each table is written.
 STAGED_FOR = {
     "dim_competition": "stg_competition",
@@ -133,7 +137,7 @@ CHECKS_SCHEMA = T.StructType(
         T.StructField("table", T.StringType(), False),
         T.StructField("column_name", T.StringType(), False),
         T.StructField("check_name", T.StringType(), False),
-        T.StructField("failures", T.LongType(), False),
+        T.StructField("failures", T.LongType()),
     ]
 )
 
@@ -286,7 +290,7 @@ class Warehouse:
         built: dict[str, DataFrame] = {}
         staged: dict[str, DataFrame] = {}
         report: list[tuple] = []
-        check_parts: list[DataFrame] = []
+        check_parts: list[Row] = []
         blocked: set[str] = set()
 
         def stop_point(table: str) -> None:
@@ -334,7 +338,15 @@ class Warehouse:
             return True
 
         def allowed(table: str) -> bool:
-            return table in need and not any(d in blocked for d in DEPENDS_ON[table])
+            if table not in need:
+                return False
+            if blocked.isdisjoint((*DEPENDS_ON[table], *GATED_BY.get(table, ()))):
+                return True
+            blocked.add(table)
+            report.append((run_ts, table, "skipped", 0))
+            not_run = [c for c in WAREHOUSE_CHECKS if c.table == STAGED_FOR.get(table)]
+            check_parts.extend(Row(table=c.table, column_name=c.column, check_name=c.kind, failures=None) for c in not_run)
+            return False
 
         # Area seed: process the payloads fetched since the previous run.
         if "dim_area" in need:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pitchyard.plans import warehouse_jobs
 from pitchyard.plans.history_reports import competition_history, team_history
-from pitchyard.plans.warehouse import RefreshOptions, Warehouse, refresh_warehouse, run_timestamps
+from pitchyard.plans.warehouse import RefreshOptions, refresh_warehouse, run_timestamps
 from pitchyard.session import new_work_dir
 from pitchyard.sources import tables
 from tests.conftest import spark_rows
@@ -63,19 +63,25 @@ def test_thirty_three_checks_per_run(built):
     assert per_run and all(n == 33 for n in per_run.values())
 
 
-def test_gate_blocks_a_failing_table_and_its_dependents(spark, sf001):
-    root = new_work_dir(spark, "test-gate")
-    warehouse = refresh_warehouse(spark, sf001, root, RefreshOptions(gate=True))
-    report = warehouse.report("run_report").collect()
-    blocked = {(r["run_ts"], r["table"]) for r in report if r["status"] == "blocked"}
-    written = {(r["run_ts"], r["table"]) for r in report if r["status"] == "written"}
-    checks_failed = any(r["failed_checks"] for r in report)
-    if checks_failed:
-        assert blocked
-        for run_ts, table in blocked:
-            assert (run_ts, "fact_matches") not in written
-    # Every committed table still reads back.
-    assert Warehouse(spark, root).table("dim_area") is not None
+def test_gate_blocks_a_failing_table_and_its_dependents(spark, sf001, tmp_path):
+    first = tables.match_envelopes(spark, sf001).agg(F.min("run_ts")).first()[0]
+    for name in ("match_envelopes", "team_envelopes", "area_payloads"):
+        rows = spark.read.parquet(f"{sf001}/{name}.parquet")
+        if name != "area_payloads":
+            rows = rows.where(F.col("run_ts") == F.lit(first))
+        if name == "match_envelopes":  # a made-up fault: competitions without a name
+            rows = rows.withColumn("competition", F.col("competition").withField("name", F.lit(None).cast("string")))
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    warehouse = refresh_warehouse(spark, str(tmp_path), new_work_dir(spark, "test-gate"), RefreshOptions(gate=True))
+    status = {r["table"]: r["status"] for r in warehouse.report("run_report").collect()}
+    assert status["dim_competition"] == "blocked"
+    assert {status[t] for t in ("dim_team", "dim_season", "fact_matches")} == {"skipped"}
+    assert status["dim_datetime"] == "written"
+    assert warehouse.table("dim_datetime") is not None and warehouse.table("fact_matches") is None
+    checks = warehouse.report("checks").collect()
+    without_area = [r for r in checks if r["table"] != "dim_area"]
+    assert len(without_area) == 29
+    assert {r["table"] for r in checks if r["failures"] is None} == {"stg_team", "stg_season", "stg_matches"}
 
 
 def test_late_runs_and_lines_end_up_in_their_place(spark, sf001, built, tmp_path):
