@@ -9,7 +9,9 @@ with one anchor form a run, and runs are the unit of all shuffles:
    the whole runs are repeated.
 2. Where they differ, one copy of each different run is sent to the anchor's
    task, which sorts the suffixes that begin its windows: by numpy keys to a
-   shallow depth, then by blind tries where long prefixes are shared.
+   shallow depth, then by blind tries where long prefixes are shared.  The runs
+   of a crowded anchor, such as one in a line that many documents share, are too
+   many for one task: their windows are counted one by one, by 128-bit hashes.
 3. Documents get back the ranges found in their runs, and are cut.
 
 Which anchors matter is told to the readers of the documents by a bitmap of
@@ -34,6 +36,8 @@ SPAN, GRAM = 200, 32
 BITMAP_BITS = 1 << 27
 #: Bytes that are compared as numbers before tries take over.
 SHALLOW = 24
+#: Runs of one anchor that a single task may sort.
+CROWDED = 1000
 
 _BYTE = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -99,11 +103,11 @@ def _runs(docs: DataFrame, id_col: str, text_col: str, bitmap: np.ndarray | None
     return docs.select(id_col, text_col).mapInArrow(read, schema)
 
 
-def _bitmap(anchors: DataFrame) -> np.ndarray:
-    """A bit for each ``anchor``, in an array of ``BITMAP_BITS`` bits however many there are."""
-    bit = F.col("anchor").bitwiseAND(F.lit(BITMAP_BITS - 1))
+def _bitmap(hashes: DataFrame, name: str = "anchor") -> np.ndarray:
+    """A bit for each hash in the column ``name``, in an array of ``BITMAP_BITS`` bits however many there are."""
+    bit = F.col(name).bitwiseAND(F.lit(BITMAP_BITS - 1))
     found = np.zeros(BITMAP_BITS // 8, dtype=np.uint8)
-    parts = anchors.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("position"))
+    parts = hashes.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("position"))
     for bucket, bits in parts.groupBy("bucket").agg(F.bitmap_construct_agg("position")).toLocalIterator():
         # bucket n holds the bits from 32768 * (n - 1) + 1 on, except that bit 0 has a bucket of its own
         first = (bucket - 1) * 32768 if bucket > 0 else 0
@@ -220,6 +224,46 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield ranges(waiting)
 
 
+def _windows(runs: DataFrame, bitmap: np.ndarray | None) -> DataFrame:
+    """Every window of ``runs`` whose hash is in ``bitmap``: its run's anchor, content and copies, its place there and its hash in two halves."""
+    shared = None if bitmap is None else runs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = None if shared is None else shared.value
+        for whole in batches:
+            for first in range(0, len(whole), 256):
+                batch = whole.slice(first, 256)
+                windows = batch.column(3).to_numpy()
+                texts = [memoryview(text) for text in batch.column(4).to_pylist()]
+                digests = b"".join(xxhash.xxh3_128_digest(text[at : at + SPAN]) for text, many in zip(texts, windows.tolist(), strict=True) for at in range(many))
+                halves = np.frombuffer(digests, dtype=np.int64).reshape(-1, 2)
+                owner = np.repeat(np.arange(len(windows)), windows)
+                place = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+                if known is not None:
+                    bits = halves[:, 0] & BITMAP_BITS - 1
+                    wanted = known[bits >> 3] >> (bits & 7) & 1 == 1
+                    halves, owner, place = halves[wanted], owner[wanted], place[wanted]
+                columns = [*(batch.column(i).take(pa.array(owner)) for i in range(3)), pa.array(place), pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy())]
+                yield pa.RecordBatch.from_arrays(columns, names=["anchor", "content", "copies", "place", "half", "other_half"])
+
+    columns = runs.select("anchor", "content", "copies", "windows", "text")
+    return columns.mapInArrow(read, "anchor long, content long, copies long, place long, half long, other_half long")
+
+
+def _counted_runs(runs: DataFrame) -> DataFrame:
+    """What ``_sorted_runs`` finds, for anchors with any number of different runs."""
+    counts = _windows(runs, None).groupBy("half", "other_half").agg(F.sum("copies").alias("copies"))
+    repeated = written(counts.where("copies > 1").select("half", "other_half"), "repeated-windows")
+    found = _windows(runs, _bitmap(repeated, "half")).join(repeated, ["half", "other_half"], "left_semi")
+    places = found.groupBy("anchor", "content").agg(F.array_sort(F.collect_list("place")).alias("places"))
+
+    def edges(step: int) -> Column:
+        return F.filter("places", lambda place, at: ~F.get("places", at + step).eqNullSafe(place + step))
+
+    ranges = places.select("anchor", "content", F.explode(F.arrays_zip(edges(-1).alias("first"), edges(1).alias("last"))).alias("range"))
+    return ranges.select("anchor", "content", F.col("range.first").alias("begin"), (F.col("range.last") + SPAN).alias("end"))
+
+
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return ``id_col`` and ``spans``, an array of (begin, end) in bytes, for texts with repeated passages.
 
@@ -229,11 +273,14 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     anchors = _runs(docs, id_col, text_col, None, False).groupBy("anchor")
     counted = anchors.agg(F.count("*").alias("runs"), F.min("content").alias("content"), F.max("content").alias("other"))
-    repeated = written(counted.where("runs > 1").select("anchor", "content", (F.col("content") != F.col("other")).alias("mixed")), "anchors")
+    repeated = written(counted.where("runs > 1").select("anchor", "content", "runs", (F.col("content") != F.col("other")).alias("mixed")), "anchors")
     several = _runs(docs, id_col, text_col, _bitmap(repeated.where("mixed")), True)
     variants = several.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.first("windows").alias("windows"), F.first("text").alias("text"))
-    sorted_runs = variants.repartition("anchor").sortWithinPartitions("anchor")
+    variants = written(variants, "variants")
+    crowded = written(repeated.where(F.col("mixed") & (F.col("runs") > CROWDED)).select("anchor"), "crowded-anchors")
+    sorted_runs = variants.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
     ranges = sorted_runs.mapInArrow(_sorted_runs, "anchor long, content long, begin long, end long")
+    ranges = ranges.unionAll(_counted_runs(variants.join(crowded, "anchor", "left_semi")))
     same = repeated.where("not mixed").select("anchor", "content", F.lit(0).cast("long").alias("begin"), F.lit(None).cast("long").alias("end"))
     ranges = written(ranges.join(repeated.where("mixed").select("anchor"), "anchor", "left_semi").unionAll(same), "ranges")
     places = _runs(docs, id_col, text_col, _bitmap(repeated), False).where(F.col(id_col).isNotNull()).join(ranges, ["anchor", "content"])

@@ -3,9 +3,11 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from pitchyard.llm.repeated_text import SPAN, BlindTrie, cut_text, repeated_spans
+from pitchyard.llm import repeated_text
+from pitchyard.llm.repeated_text import CROWDED, SPAN, BlindTrie, cut_text, repeated_spans
 
 
 def test_blind_trie_groups_equal_strings():
@@ -18,7 +20,9 @@ def test_blind_trie_groups_equal_strings():
     assert dict(trie.leaves) == groups and len(trie.leaves) == len(groups)
 
 
-def test_cut_texts_equal_brute_force(spark):
+@pytest.mark.parametrize("crowded", [CROWDED, 3])
+def test_cut_texts_equal_brute_force(spark, monkeypatch, crowded):
+    monkeypatch.setattr(repeated_text, "CROWDED", crowded)
     numbers = random.Random(15)
 
     def prose(size):
@@ -48,3 +52,27 @@ def test_cut_texts_equal_brute_force(spark):
     found = [(row["doc_id"], bytes(row["kept"]), row["n_removed"], row["n_spans"]) for row in cut.select("doc_id", "cut.*").collect()]
     assert sorted(found) == sorted(expected)
     assert repeated_spans(docs.limit(0)).count() == 0
+
+
+def test_a_line_in_many_texts_does_not_fill_one_task(spark, monkeypatch):
+    numbers, sort = random.Random(16), repeated_text._sorted_runs
+
+    def prose(size):
+        return "".join(numbers.choices("abcdefgh", k=size))
+
+    def watched(batches):
+        def counted():
+            runs = Counter()
+            for batch in batches:
+                runs.update(batch.column("anchor").to_pylist())
+                assert max(runs.values(), default=0) <= 1000
+                yield batch
+
+        return sort(counted())
+
+    monkeypatch.setattr(repeated_text, "_sorted_runs", watched)
+    line, more = prose(150), prose(60)
+    texts = [prose(200) + str(i) + line + (more if i < 2 else "") + str(i) + prose(200) for i in range(1500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = docs.join(repeated_spans(docs), "doc_id").select("doc_id", cut_text(F.col("text"), F.col("spans")).alias("cut")).collect()
+    assert {row["doc_id"]: bytes(row["cut"]["kept"]).decode() for row in found} == {i: texts[i].replace(line + more, "") for i in range(2)}
