@@ -66,12 +66,13 @@ def weighted_similarity(one: Column, other: Column) -> Column:
 
 
 def prepared_items(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row for each different item with words: its length, shingles and fingerprint."""
+    """One row for each different item with words: a hash of them, its length, shingles and fingerprint."""
     worded = items.select(F.col(id_col).alias("item_id"), words_of(F.col(text_col)).alias("item_words")).distinct()
     worded = worded.where(F.size("item_words") > 0)
     return written(
         worded.select(
             "item_id",
+            F.xxhash64("item_words").alias("item_text"),
             F.size("item_words").alias("length"),
             shingles_of(F.col("item_words"), SHINGLE_WORDS).alias("item_shingles"),
             simhash_of(F.col("item_words")).alias("item_mark"),
@@ -85,10 +86,11 @@ def rare_shingles(items: DataFrame) -> DataFrame:
 
     A similar window holds at least ``SIMILARITY`` of the item's shingles, so
     it cannot miss more than the rest, and one more than the rest suffices.
+    Items are told apart by their words, since ids may be missing or repeated.
     """
-    every = items.select("item_id", "length", F.size("item_shingles").alias("many"), F.posexplode("item_shingles").alias("place", "shingle"))
+    every = items.dropDuplicates(["item_text", "length"]).select("item_text", "length", F.size("item_shingles").alias("many"), F.posexplode("item_shingles").alias("place", "shingle"))
     spread = every.groupBy("shingle").agg(F.count("*").alias("uses"))
-    order = Window.partitionBy("item_id", "length").orderBy("uses", "shingle", "place")
+    order = Window.partitionBy("item_text", "length").orderBy("uses", "shingle", "place")
     ranked = every.join(spread, "shingle").withColumn("rank", F.row_number().over(order))
     needed = F.floor(F.col("many") * F.lit(1 - SIMILARITY) + F.lit(1e-9)) + 1
     return written(ranked.where(F.col("rank") <= needed).select("shingle", "place", "length").distinct(), "rare-shingles")

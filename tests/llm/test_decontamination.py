@@ -33,6 +33,14 @@ def test_passages_are_found_and_others_stay(spark):
     assert leaked_items(docs.limit(0), table).count() == 0
 
 
+def test_items_may_share_an_id_or_have_none(spark):
+    numbers = random.Random(12)
+    texts = [" ".join(f"w{numbers.randrange(3000)}" for _ in range(46)) for _ in range(40)]
+    items = spark.createDataFrame([(0 if i < 20 else None, text) for i, text in enumerate(texts)], "item_id int, text string")
+    docs = spark.createDataFrame([(i, f"before {text} after") for i, text in enumerate([*texts, "clean"])], "doc_id long, text string")
+    assert [row["doc_id"] for row in drop_contaminated(docs, items).collect()] == [40]
+
+
 def test_similarity_weighs_repeats(spark):
     rows = spark.createDataFrame([([1, 1, 2], [1, 2, 2, 3])], "a array<long>, b array<long>")
     assert rows.select(weighted_similarity(rows["a"], rows["b"])).first()[0] == 2 / 5
