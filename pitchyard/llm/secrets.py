@@ -23,11 +23,15 @@ from pitchyard.llm.text_features import text_slices
 
 @dataclass(frozen=True)
 class Rule:
-    """Spans of ``pattern`` are secrets if ``complete``, when given, matches the whole span too."""
+    """Spans of ``pattern`` are secrets if ``complete``, when given, matches the whole span too.
+
+    A span runs on over what ``onward`` matches behind it.
+    """
 
     kind: str
     pattern: str
     complete: str | None = None
+    onward: str = ""
 
 
 def _any_case(word: str) -> str:
@@ -37,8 +41,15 @@ def _any_case(word: str) -> str:
 _NAMES = "|".join(_any_case(name) for name in ("password", "passwd", "secret", "token", "api_?key"))
 _ASSIGNED = rf"""({_NAMES})["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=\-]"""
 
+#: A private key up to its closing line, with anything but another such line in between.
+_CLOSED_KEY = r"([^\-]|\-{1,4}[^\-])*\-\-\-\-\-END [A-Z ]*PRIVATE KEY\-\-\-\-\-"
+#: What may part the lines of a key: white space, quotes and the like, also escaped line ends.
+_BREAK = r"([^A-Za-z0-9+/=\-]|\\[nr])"
+#: A private key whose end is cut off: headers, long lines and perhaps a short one.
+_OPEN_KEY = rf"({_BREAK}*[A-Z][A-Za-z\-]*: [^\x0A\\]*)*({_BREAK}*[A-Za-z0-9+/=]{{16,}})+({_BREAK}+[A-Za-z0-9+/=]+)?"
+
 #: Assigned passwords and keys, cloud access key ids, long hexadecimal keys,
-#: and tokens whose public prefixes name their issuer or format.
+#: tokens whose public prefixes name their issuer or format, and private keys.
 RULES = (
     Rule("assign", _ASSIGNED + "+", _ASSIGNED + "{12,}"),
     Rule("access", "AKIA[A-Z0-9]+", "AKIA[A-Z0-9]{14,}"),
@@ -46,7 +57,7 @@ RULES = (
     Rule("github", "gh[pousr]_[A-Za-z0-9]+", "gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]\-[A-Za-z0-9\-]+", r"xox[abprs]\-[A-Za-z0-9\-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_\-]+", r"AIza[A-Za-z0-9_\-]{35}"),
-    Rule("private_key", r"\-\-\-\-\-BEGIN [A-Z ]*PRIVATE KEY\-\-\-\-\-"),
+    Rule("private_key", r"\-\-\-\-\-BEGIN [A-Z ]*PRIVATE KEY\-\-\-\-\-", onward=f"({_CLOSED_KEY}|{_OPEN_KEY})?"),
 )
 
 #: Lanes that are read side by side; fewer are not worth a vector operation.
@@ -165,7 +176,7 @@ def scanner(rules: tuple[Rule, ...] = RULES) -> Scanner:
     return Scanner(
         rules,
         compile_rules(trees, anywhere=True),
-        tuple(compile_rules([tree], anywhere=False) for tree in trees),
+        tuple(compile_rules([("seq", [tree, parse(rule.onward)])], anywhere=False) for tree, rule in zip(trees, rules, strict=True)),
         tuple(compile_rules([mirrored(tree)], anywhere=False) for tree in trees),
         tuple(compile_rules([parse(rule.complete)], anywhere=False) if rule.complete else None for rule in rules),
     )
