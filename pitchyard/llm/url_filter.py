@@ -30,6 +30,8 @@ RULES = [
 
 _CANONICAL = r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""
 _REFRESH = r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>"""
+_BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'>\s]+)"""
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:"
 
 
 def _after_scheme(url: Column) -> Column:
@@ -54,17 +56,39 @@ def address_of(url: Column) -> Column:
     return F.when(host_of(url) != "", address)
 
 
-def declared_target(url: Column, html: Column) -> Column:
-    """The address that a page redirects to or names as canonical; null if it names none or a relative path."""
-    refresh = F.regexp_extract(F.regexp_extract(html, _REFRESH, 0), r"""(?is)\burl\s*=\s*["']?([^"'>\s]+)""", 1)
-    canonical = F.regexp_extract(F.regexp_extract(html, _CANONICAL, 0), r"""(?is)\bhref\s*=\s*["']?([^"'>\s]+)""", 1)
-    link = F.when(refresh != "", refresh).otherwise(canonical)
-    return address_of(
-        F.when(link.contains("://"), link)
+def resolved(link: Column, url: Column) -> Column:
+    """The URL that ``link`` means on the page ``url``; null if it names no other page."""
+    site, folder = F.concat(F.lit("http://"), host_of(url)), F.regexp_replace(path_of(url), "[^/]*$", "")
+    whole = (
+        F.when(link.rlike(_SCHEME + "//"), link)
+        .when(link.rlike(_SCHEME) | link.rlike("^(#|$)"), F.lit(None))
         .when(link.startswith("//"), F.concat(F.lit("http:"), link))
-        .when(link.startswith("/"), F.concat(F.lit("http://"), host_of(url), link))
+        .when(link.startswith("/"), F.concat(site, link))
+        .when(link.startswith("?"), F.concat(site, path_of(url), link))
+        .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), link))
     )
 
+    def step(done: Column, part: Column) -> Column:
+        up = F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(part == "..", up).when(part == ".", done).otherwise(F.concat(done, F.array(part)))
+
+    path = F.aggregate(F.split(path_of(whole), "/"), F.array().cast("array<string>"), step)
+    return F.concat(F.regexp_extract(whole, "^[^/]*//[^/?#]*", 0), F.array_join(path, "/"), F.regexp_extract(whole, r"(?s)^[^?#]*(.*)$", 1))
+
+
+def declared_targets(url: Column, html: Column) -> Column:
+    """All different addresses that a page redirects to or names as canonical."""
+    html = F.coalesce(html, F.lit(""))
+
+    def links(tag: str, attribute: str) -> Column:
+        value = rf"""(?is)\b{attribute}\s*=\s*["']?([^"'>\s]+)"""
+        return F.transform(F.regexp_extract_all(html, F.lit(tag), F.lit(0)), lambda found: F.regexp_extract(found, value, 1))
+
+    base = F.coalesce(resolved(F.regexp_extract(html, _BASE, 1), url), url)
+    declared = F.concat(links(_REFRESH, "url"), links(_CANONICAL, "href"))
+    targets = F.flatten(F.transform(F.array(base), lambda base: F.transform(declared, lambda link: address_of(resolved(link, base)))))
+    return F.array_distinct(F.filter(F.coalesce(targets, F.array().cast("array<string>")), lambda target: target.isNotNull()))
+
 
 def fitting_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     """For each different (host, path) of ``places``, the longest rule that fits, if any does.
@@ -91,14 +115,14 @@ def judge_pages(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url
     url = F.col(url_col)
     read = written(
         pages.select(
-            id_col, host_of(url).alias("host"), path_of(url).alias("path"), address_of(url).alias("address"), declared_target(url, F.col(html_col)).alias("target")
+            id_col, host_of(url).alias("host"), path_of(url).alias("path"), address_of(url).alias("address"), declared_targets(url, F.col(html_col)).alias("targets")
         ),
         "pages",
     )
-    links = read.where("target is not null").select(F.col("address").alias("src"), F.col("target").alias("dst"))
+    links = read.select(F.col("address").alias("src"), F.explode("targets").alias("dst"))
     groups = connected_components(links)
-    named = F.concat(F.lit("http://"), F.col("target"))
-    places = read.select("address", "host", "path").unionAll(read.where("target is not null").select("target", host_of(named), F.concat(path_of(named), F.lit("/"))))
+    named = F.concat(F.lit("http://"), F.col("dst"))
+    places = read.select("address", "host", "path").unionAll(links.select("dst", host_of(named), F.concat(path_of(named), F.lit("/"))))
     fitted = written(fitting_rules(places, rules), "fitted-rules")
     known = places.where("address is not null").distinct().join(fitted, ["host", "path"])
     rooted = known.join(groups, known["address"] == groups["node"], "left").select(F.coalesce("root", "address").alias("root"), "ruled")
