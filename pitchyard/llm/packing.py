@@ -133,17 +133,25 @@ def best_filling(room: int, lengths: int, left: dict[int, int]) -> list[int]:
     waste, nodes = room, 0
     chosen: list[int] = []
 
+    def can_fill(options: int, room: int, least: int) -> bool:
+        """Whether the lengths in ``options`` may fill more than ``least`` of ``room``."""
+        while options and least >= 0:
+            length = options.bit_length() - 1
+            options ^= 1 << length
+            least -= length * min(left[length], room // length)
+        return least < 0
+
     def search(room: int, most: int) -> None:
         nonlocal best, waste, nodes
         options = lengths & (2 << min(room, most)) - 1
         fits = False
         while options and waste and nodes < SEARCH_NODES:
+            if not can_fill(options, room, room - waste):
+                break  # what is left cannot fill more than the best so far
             length = options.bit_length() - 1
             options ^= 1 << length
             if chosen.count(length) == left[length]:
                 continue
-            if fits and length * left[length] + (options.bit_length() - 1) * SEQUENCE_TOKENS <= room - waste:
-                break  # what is left cannot fill more than the best so far
             fits = True
             nodes += 1
             chosen.append(length)

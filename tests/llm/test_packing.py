@@ -34,6 +34,11 @@ def test_sequences_are_full_and_whole():
         assert len(end) <= (least if len(lengths) < 10 else 1.01 * least)
 
 
+def test_the_smallest_length_is_tried_too():
+    sequence, _ = pack(np.array([1600, 1300, 1300, 1300, 1248, 1248]))
+    assert len(set(sequence.tolist())) == 2
+
+
 def test_documents_come_back_from_their_sequences(spark):
     rows = [(1, "word " * 9000), (2, None), (3, ""), (4, ODD[0]), (4, ODD[0]), (None, "no id"), (5, "a " * (SEQUENCE_TOKENS - 1))]
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, piece int")
