@@ -196,6 +196,8 @@ def packed_pieces(pieces: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
     Pieces are dealt at random to groups that are packed side by side.  Their
     number grows with the table, so no task gets more than a fixed amount.
+    The place of a written row is part of the draw, since ids may be missing or
+    repeated.
     """
     pieces = written(pieces, "pieces")
     groups = pieces.count() // GROUP_PIECES + 1
@@ -206,7 +208,7 @@ def packed_pieces(pieces: DataFrame, id_col: str = "doc_id") -> DataFrame:
         return rows.assign(sequence_id=sequence * groups + group, offset=offset)
 
     schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64(id_col, "piece"), F.lit(groups)))
+    dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64(id_col, "piece", "_metadata.file_name", "_metadata.row_index"), F.lit(groups)))
     return dealt.groupBy("packing_group").applyInPandas(pack_group, schema)
 
 

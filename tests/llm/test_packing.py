@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pitchyard.llm import packing
 from pitchyard.llm.packing import SEQUENCE_TOKENS, WordTokenizer, pack, packed_pieces, packed_sequences, token_pieces
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -57,3 +58,11 @@ def test_documents_come_back_from_their_sequences(spark):
     assert sorted(found) == sorted(expected)
     assert len(sequences) == -(-sum(len(ids) for *_, ids in expected) // SEQUENCE_TOKENS)
     assert packed_pieces(token_pieces(docs.where(F.lit(False)), PATH)).count() == 0
+
+
+def test_rows_without_an_id_are_dealt_to_all_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 100)
+    docs = spark.createDataFrame([(None, "short")] * 450, "doc_id long, text string")
+    placed = packed_pieces(token_pieces(docs, PATH)).collect()
+    assert len(placed) == 450
+    assert {row["sequence_id"] % 5 for row in placed} == set(range(5))
