@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: One random odd multiplier for each place in a word or n-gram.
+#: One random odd multiplier for each of the first places in a word or n-gram.
 _PLACES = np.random.default_rng(20).integers(1, 1 << 63, 1 << 10, dtype=np.uint64) | np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -48,6 +48,16 @@ def text_sums(values: np.ndarray, places: np.ndarray, offsets: np.ndarray) -> np
     return total[edges[1:]] - total[edges[:-1]]
 
 
+def _multipliers(place: np.ndarray) -> np.ndarray:
+    """A number for each place in a word; those of later places are products that do not repeat."""
+    first = _PLACES[place & (len(_PLACES) - 1)]
+    turn = (place // len(_PLACES)).astype(np.uint64)
+    if not turn.any():
+        return first
+    turn = (turn * _MIX ^ turn * _MIX >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return first * (turn ^ turn >> np.uint64(29) | np.uint64(1))
+
+
 def hashed_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray = WORD_BYTES, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Start and 64-bit hash of every word; words never reach over the end of a text.
 
@@ -64,7 +74,7 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray = WORD_
     letters = (_LOWER_BYTES[data] if lower else data)[inside]
     firsts = np.flatnonzero(fresh[inside])
     place = np.arange(len(letters)) - np.repeat(firsts, np.diff(np.append(firsts, len(letters))))
-    terms = (letters.astype(np.uint64) + np.uint64(1)) * _PLACES[place & (len(_PLACES) - 1)]
+    terms = (letters.astype(np.uint64) + np.uint64(1)) * _multipliers(place)
     hashes = np.add.reduceat(terms, firsts)
     return starts, (hashes ^ hashes >> np.uint64(29)) * _MIX
 

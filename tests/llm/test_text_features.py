@@ -38,6 +38,8 @@ def test_grams_stay_within_texts():
 
 def test_counts_equal_plain_counts():
     texts = [*TEXTS, "again and again and again and again " * 3, "w " * 50_000, "one two three four five\none two three four five\nsix"]
+    blocks = ["a " * 512, "b " * 512, "c " * 512]  # lines of equal blocks in another order are not equal
+    texts.append("\n".join("".join(blocks[i] for i in order) for order in ((0, 1), (1, 0), (0, 1, 2, 1), (1, 0, 1, 2), (0, 1), (1, 1, 1), (0, 2, 0))))
     found = text_counts(pa.array(texts))
     for row, text in enumerate(texts):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
