@@ -166,23 +166,28 @@ def upsert_delta(
     key: str,
     tracked: Sequence[str],
     null_safe: bool = False,
+    previous: Sequence[str] = (),
 ) -> DataFrame:
     """The rows an upsert of ``batch`` into ``target`` inserts or replaces.
 
     Each row carries ``change`` = ``insert`` (unseen key) or ``update`` (a
-    tracked column changed).  Keys with several batch rows are skipped for
+    tracked column changed), and ``previous_<c>``, the stored value, for the
+    columns named in ``previous``.  Keys with several batch rows are skipped for
     this batch.  Without ``null_safe`` a change to or from NULL is not seen,
     as with SQL ``!=``.  Only these rows reach :func:`apply_delta`.
     """
     rows = single_row_per_key(batch, [key])
+    before = [f"previous_{c}" for c in previous]
     if target is None:
-        return rows.withColumn("change", F.lit("insert"))
-    stored = target.select(key, *[F.col(c).alias(f"_old_{c}") for c in tracked], F.lit(True).alias("_stored"))
+        nothing = [F.lit(None).cast(rows.schema[c].dataType).alias(name) for c, name in zip(previous, before, strict=True)]
+        return rows.select("*", F.lit("insert").alias("change"), *nothing)
+    kept = [F.col(c).alias(name) for c, name in zip(previous, before, strict=True)]
+    stored = target.select(key, *[F.col(c).alias(f"_old_{c}") for c in tracked], *kept, F.lit(True).alias("_stored"))
     joined = rows.join(stored, key, "left")
     change = F.when(F.col("_stored").isNull(), F.lit("insert")).when(
         any_differs([(F.col(f"_old_{c}"), F.col(c)) for c in tracked], null_safe), F.lit("update")
     )
-    return joined.withColumn("change", change).where(F.col("change").isNotNull()).select(*rows.columns, "change")
+    return joined.withColumn("change", change).where(F.col("change").isNotNull()).select(*rows.columns, "change", *before)
 
 
 def apply_delta(target: DataFrame | None, delta: DataFrame, key: str) -> DataFrame:

@@ -9,7 +9,11 @@ tables named by the latest log row.  A job stopped part-way therefore leaves
 the warehouse as it was, a restart redoes the run from the last committed
 state, and replaying a committed run is skipped, so it changes nothing.
 
-Every table is written and read back after it is built, which cuts the
+A run writes only what it changes, and the log names the folders of every
+table: closed versions of the type-2 histories and calendar rows are appended
+and never written again, open versions are replaced, and the fact and the
+seasons are kept in parts by season, of which a run rewrites those that hold
+one of its changes.  Every table is read back after it is written, which cuts the
 lineage (the next model and the next run start from files, not from an
 ever-growing plan).  All folders live below the session's shared checkpoint
 folder unless a root is passed in.
@@ -27,7 +31,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +41,7 @@ from pitchyard.operators.quality import Check, failure_counts
 from pitchyard.plans import models, staging
 from pitchyard.plans.area_seed import refresh_areas
 from pitchyard.sources import tables as raw
+from pitchyard.sources.versions import in_parts, part_of, read_folders, write_parts
 
 # Stored tables, in build order.
 TABLES = (
@@ -116,8 +121,9 @@ LOG_SCHEMA = T.StructType(
         T.StructField("run_ts", T.TimestampType(), False),
         T.StructField("attempt", T.StringType(), False),
         T.StructField("committed_at", T.TimestampType(), False),
-        T.StructField("locations", T.MapType(T.StringType(), T.StringType()), False),
+        T.StructField("locations", T.MapType(T.StringType(), T.ArrayType(T.StringType())), False),
         T.StructField("lines", T.LongType()),
+        T.StructField("payloads", T.LongType()),
     ]
 )
 
@@ -156,6 +162,8 @@ class RefreshOptions:
     too).  ``gate`` blocks a table whose staged batch fails a check;
     ``check`` runs and reports the checks without blocking.  ``stop_after``
     stops a run after writing that table, before the commit.
+    ``season_parts`` is the number of parts in which seasons and their matches
+    are stored; it must stay the same for a warehouse.
     """
 
     fact_tracked: Sequence[str] = models.FACT_TRACKED
@@ -169,6 +177,7 @@ class RefreshOptions:
     keep_staged: bool = False
     stop_after: str | None = None
     stop_in_run: datetime | None = None
+    season_parts: int = 16
 
 
 def _needed(build: Sequence[str]) -> set[str]:
@@ -193,6 +202,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     _log_cache: list | None = field(default=None, repr=False)
+    _schemas: dict[str, T.StructType] = field(default_factory=dict, repr=False)
 
     @property
     def log_dir(self) -> str:
@@ -227,9 +237,7 @@ class Warehouse:
     def table(self, name: str) -> DataFrame | None:
         """The committed version of a table, or None before its first load."""
         last = self.last_commit()
-        if last is None or name not in last["locations"]:
-            return None
-        return self.spark.read.parquet(last["locations"][name])
+        return None if last is None else self._read(name, last["locations"])
 
     def report(self, name: str) -> DataFrame | None:
         """A per-run report (``fact_delta``, ``season_delta``, ``checks``,
@@ -237,9 +245,9 @@ class Warehouse:
         all committed runs, with ``run_ts`` added where the report lacks it."""
         parts = []
         for r in self.log():
-            path = r["locations"].get(f"report:{name}")
-            if path:
-                df = self.spark.read.parquet(path)
+            folders = r["locations"].get(f"report:{name}")
+            if folders:
+                df = self.spark.read.parquet(*folders)
                 if "run_ts" not in df.columns:
                     df = df.select(F.lit(r["run_ts"]).cast("timestamp").alias("run_ts"), "*")
                 parts.append(df)
@@ -250,9 +258,17 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def _read(self, name: str, locations: dict[str, list[str]]) -> DataFrame | None:
+        """A table as ``locations`` names it, or None if they do not."""
+        if name not in locations:
+            return None
+        if name not in self._schemas:
+            self._schemas[name] = self.spark.read.parquet(locations[name][0]).schema
+        return read_folders(self.spark, locations[name], self._schemas[name])
+
     def _write(self, df: DataFrame, path: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def apply_run(
         self,
@@ -262,12 +278,14 @@ class Warehouse:
         area_payloads: DataFrame,
         options: RefreshOptions = RefreshOptions(),
         lines: int | None = None,
+        payloads: int | None = None,
     ) -> bool:
         """Apply one run on top of the last commit of an earlier run.
 
-        Returns False when the run is already committed with as many ``lines``.
+        Returns False when the run is already committed with as many ``lines``
+        and area ``payloads``.
         """
-        if any(r["run_ts"] == run_ts and r["lines"] == lines for r in self.log()):
+        if any((r["run_ts"], r["lines"], r["payloads"]) == (run_ts, lines, payloads) for r in self.log()):
             return False
         earlier = [r for r in self.log() if r["run_ts"] < run_ts]
         last = earlier[-1] if earlier else None
@@ -279,14 +297,14 @@ class Warehouse:
         # only (the run filter and the field pruning reach the Parquet scan).
         m_run = match_envelopes.where(F.col("run_ts") == run)
         t_run = team_envelopes.where(F.col("run_ts") == run)
-        return self._apply(run_ts, run, m_run, t_run, area_payloads, options, locations, previous_run, attempt, lines)
+        return self._apply(run_ts, run, m_run, t_run, area_payloads, options, locations, previous_run, attempt, lines, payloads)
 
-    def _apply(self, run_ts, run, m_run, t_run, area_payloads, options, locations, previous_run, attempt, lines) -> bool:
+    def _apply(self, run_ts, run, m_run, t_run, area_payloads, options, locations, previous_run, attempt, lines, payloads) -> bool:
         """Build, check and write every needed table of one run into its
         attempt folder, then commit the run with one log row."""
         spark = self.spark
         need = _needed(options.build)
-        stored = {name: spark.read.parquet(locations[name]) if name in locations else None for name in TABLES}
+        stored = {name: self._read(name, locations) for name in TABLES}
         built: dict[str, DataFrame] = {}
         staged: dict[str, DataFrame] = {}
         report: list[tuple] = []
@@ -297,14 +315,45 @@ class Warehouse:
             if options.stop_after == table and (options.stop_in_run is None or options.stop_in_run == run_ts):
                 raise RunInterrupted(f"stopped after {table} in run {run_ts}")
 
-        def keep(name: str, df: DataFrame) -> DataFrame:
-            path = f"{attempt}/{name}"
-            result = self._write(df, path)
-            locations[name] = path
-            built[name] = result
+        def keep(name: str, schema: T.StructType, folders: list[str]) -> None:
+            self._schemas[name] = schema
+            locations[name] = folders
+            built[name] = read_folders(spark, folders, schema)
             report.append((run_ts, name, "written", 0))
             stop_point(name)
-            return result
+
+        def append(name: str, rows: DataFrame) -> None:
+            rows.write.parquet(f"{attempt}/{name}")
+            keep(name, rows.schema, [*locations.get(name, []), f"{attempt}/{name}"])
+
+        def merge_versions(name: str, batch: DataFrame, key: str, checked: Sequence[str]) -> None:
+            """Merge a batch into the open versions; those it closes are stored beside the closed ones for good."""
+            closed, still_open = [], []
+            for folder in locations.get(name, []):
+                (still_open if part_of(folder) == "open" else closed).append(folder)
+            history = read_folders(spark, still_open, self._schemas[name]) if name in locations else None
+            merged = scd2_merge(history, batch.where(F.col(key).isNotNull()), key, checked, run_ts)
+            state = F.when(F.col("end_date").isNull(), "open").otherwise("closed")
+            keep(name, merged.schema, closed + write_parts(merged, f"{attempt}/{name}", state))
+
+        def upsert_parts(name: str, key: str, tracked: Sequence[str], null_safe: bool, delta_name: str) -> None:
+            """Upsert the staged batch and rewrite only the season parts that hold a changed row, before or after."""
+            changes = upsert_delta(current(name), staged[STAGED_FOR[name]], key, tracked, null_safe, ["season_id"])
+            delta = self._write(changes.withColumn("run_ts", run), f"{attempt}/{delta_name}")
+            locations[f"report:{delta_name}"] = [f"{attempt}/{delta_name}"]
+
+            def part(season: str) -> Column:
+                return F.pmod(F.coalesce(F.col(season), F.lit(-1)), F.lit(options.season_parts)).cast("int")
+
+            before = F.when(F.col("change") == "update", part("previous_season_id"))
+            parts = delta.select(F.explode(F.array(part("season_id"), before)).alias("part")).where("part IS NOT NULL").distinct()
+            touched = {str(row["part"]) for row in parts.collect()}  # season_parts rows at most
+            old = locations.get(name, [])
+            replaced = in_parts(old, touched)
+            rows = delta.drop("run_ts", "previous_season_id")
+            target = read_folders(spark, replaced, self._schemas[name]) if replaced else None
+            changed = write_parts(apply_delta(target, rows, key), f"{attempt}/{name}", part("season_id")) if touched else []
+            keep(name, rows.drop("change").schema, [folder for folder in old if folder not in replaced] + changed)
 
         def current(name: str) -> DataFrame | None:
             return built.get(name, stored[name])
@@ -315,7 +364,7 @@ class Warehouse:
             if options.gate or options.check or options.keep_staged:
                 staged[name] = self._write(df.distinct(), f"{attempt}/{name}")
                 if options.keep_staged:
-                    locations[f"report:{name}"] = f"{attempt}/{name}"
+                    locations[f"report:{name}"] = [f"{attempt}/{name}"]
             else:
                 staged[name] = df
             return staged[name]
@@ -359,7 +408,8 @@ class Warehouse:
                 failing = {r["payload_id"] for r in seed_checks.where("failures > 0").select("payload_id").collect()}
                 payload_ids = {r["payload_id"] for r in pending.select("payload_id").distinct().collect()}
                 if payload_ids - failing:
-                    keep("dim_area", dim_area)
+                    dim_area.write.parquet(f"{attempt}/dim_area")
+                    keep("dim_area", dim_area.schema, [f"{attempt}/dim_area"])
             if current("dim_area") is not None and (options.gate or options.check):
                 check_parts.extend(
                     failure_counts(
@@ -370,45 +420,24 @@ class Warehouse:
         if allowed("dim_competition"):
             stage("stg_competition", models.competition_batch(m_run))
             if passes("dim_competition"):
-                keep(
-                    "dim_competition",
-                    scd2_merge(
-                        current("dim_competition"),
-                        staged["stg_competition"].where(F.col("competition_id").isNotNull()),
-                        "competition_id",
-                        models.COMPETITION_CHECKED,
-                        run_ts,
-                    ),
-                )
+                merge_versions("dim_competition", staged["stg_competition"], "competition_id", models.COMPETITION_CHECKED)
             else:
                 blocked.add("dim_competition")
 
         if allowed("known_competitions"):
-            fresh = staging.known_competitions(m_run)
-            known = fresh if current("known_competitions") is None else current("known_competitions").unionByName(fresh)
-            keep("known_competitions", known.groupBy("competition_id").agg(F.min("first_run_ts").alias("first_run_ts")))
+            append("known_competitions", insert_new(current("known_competitions"), staging.known_competitions(m_run), "competition_id", "first_run_ts")[1])
 
         if allowed("dim_team"):
             stage("stg_team", models.team_batch(t_run, current("known_competitions")))
             if passes("dim_team"):
-                keep(
-                    "dim_team",
-                    scd2_merge(
-                        current("dim_team"),
-                        staged["stg_team"].where(F.col("team_id").isNotNull()),
-                        "team_id",
-                        models.TEAM_CHECKED,
-                        run_ts,
-                    ),
-                )
+                merge_versions("dim_team", staged["stg_team"], "team_id", models.TEAM_CHECKED)
             else:
                 blocked.add("dim_team")
 
         if allowed("dim_datetime"):
             stage("stg_datetime", models.calendar_batch(m_run))
             if passes("dim_datetime"):
-                merged, _ = insert_new(current("dim_datetime"), staged["stg_datetime"], "datetime_id", "utc_timestamp")
-                keep("dim_datetime", merged)
+                append("dim_datetime", insert_new(current("dim_datetime"), staged["stg_datetime"], "datetime_id", "utc_timestamp")[1])
             else:
                 blocked.add("dim_datetime")
 
@@ -418,16 +447,7 @@ class Warehouse:
                 models.season_batch(m_run, current("dim_competition"), current("dim_team"), options.masked_feeds),
             )
             if passes("dim_season"):
-                delta = upsert_delta(
-                    current("dim_season"),
-                    staged["stg_season"],
-                    "season_id",
-                    options.season_tracked,
-                    options.season_null_safe,
-                )
-                delta = self._write(delta.withColumn("run_ts", run), f"{attempt}/season_delta")
-                locations["report:season_delta"] = f"{attempt}/season_delta"
-                keep("dim_season", apply_delta(current("dim_season"), delta.drop("run_ts"), "season_id"))
+                upsert_parts("dim_season", "season_id", options.season_tracked, options.season_null_safe, "season_delta")
             else:
                 blocked.add("dim_season")
 
@@ -447,21 +467,12 @@ class Warehouse:
                 ),
             )
             if passes("fact_matches"):
-                delta = upsert_delta(
-                    current("fact_matches"),
-                    staged["stg_matches"],
-                    "match_id",
-                    options.fact_tracked,
-                    options.fact_null_safe,
-                )
-                delta = self._write(delta.withColumn("run_ts", run), f"{attempt}/fact_delta")
-                locations["report:fact_delta"] = f"{attempt}/fact_delta"
-                keep("fact_matches", apply_delta(current("fact_matches"), delta.drop("run_ts"), "match_id"))
+                upsert_parts("fact_matches", "match_id", options.fact_tracked, options.fact_null_safe, "fact_delta")
             else:
                 blocked.add("fact_matches")
 
         for key in [k for k in locations if k.startswith("report:")]:
-            if not locations[key].startswith(attempt):
+            if not locations[key][0].startswith(attempt):
                 del locations[key]
         if check_parts:
             checks = spark.createDataFrame(
@@ -469,15 +480,15 @@ class Warehouse:
                 CHECKS_SCHEMA,
             )
             checks.coalesce(1).write.mode("overwrite").parquet(f"{attempt}/checks")
-            locations["report:checks"] = f"{attempt}/checks"
+            locations["report:checks"] = [f"{attempt}/checks"]
         elif "report:checks" in locations:
             del locations["report:checks"]
         spark.createDataFrame(report, REPORT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{attempt}/run_report")
-        locations["report:run_report"] = f"{attempt}/run_report"
+        locations["report:run_report"] = [f"{attempt}/run_report"]
 
-        entry = (run_ts, attempt, datetime.now(timezone.utc).replace(tzinfo=None), locations, lines)
+        entry = (run_ts, attempt, datetime.now(timezone.utc).replace(tzinfo=None), locations, lines, payloads)
         spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_dir)
-        self._enter(Row(run_ts=run_ts, attempt=attempt, committed_at=entry[2], locations=locations, lines=lines))
+        self._enter(Row(run_ts=run_ts, attempt=attempt, committed_at=entry[2], locations=locations, lines=lines, payloads=payloads))
         return True
 
 
@@ -495,6 +506,12 @@ def lines_per_run(match_envelopes: DataFrame, team_envelopes: DataFrame) -> dict
     return {r["run_ts"]: r["lines"] for r in counts.collect()}
 
 
+def payloads_per_run(area_payloads: DataFrame, runs: Sequence[datetime]) -> dict[datetime, int]:
+    """How many area payloads were fetched before each run (one row per monthly fetch)."""
+    fetches = [r["fetched_at"] for r in area_payloads.groupBy("payload_id").agg(F.min("fetched_at").alias("fetched_at")).collect()]
+    return {run_ts: sum(fetched_at < run_ts for fetched_at in fetches) for run_ts in runs}
+
+
 def refresh_warehouse(
     spark: SparkSession,
     folder: str,
@@ -503,20 +520,33 @@ def refresh_warehouse(
     runs: Sequence[datetime] | None = None,
 ) -> Warehouse:
     """Apply every run of the landed feeds in ``folder`` to the warehouse at
-    ``root`` (or the given ``runs``), skipping runs already committed.
+    ``root`` (or the given ``runs``), skipping runs already committed; see
+    :func:`refresh_from`."""
+    matches, teams = raw.match_envelopes(spark, folder), raw.team_envelopes(spark, folder)
+    return refresh_from(matches, teams, raw.area_payloads(spark, folder), root, options, runs)
+
+
+def refresh_from(
+    matches: DataFrame,
+    teams: DataFrame,
+    areas: DataFrame,
+    root: str,
+    options: RefreshOptions = RefreshOptions(),
+    runs: Sequence[datetime] | None = None,
+) -> Warehouse:
+    """Apply every run of the given lines and area payloads to the warehouse at ``root``.
 
-    A run that arrives after later ones, or whose lines have grown since it
-    was committed, is applied in its place, and all later runs again after it.
-    So late data ends up where it would have been in time.
+    A run that arrives after later ones, or whose lines or earlier area
+    payloads have grown since it was committed, is applied in its place, and
+    all later runs again after it.  So late data ends up where it would have
+    been in time.
     """
-    matches = raw.match_envelopes(spark, folder)
-    teams = raw.team_envelopes(spark, folder)
-    payloads = raw.area_payloads(spark, folder)
-    warehouse = Warehouse(spark, root)
+    warehouse = Warehouse(matches.sparkSession, root)
     lines = lines_per_run(matches, teams)
-    committed = {r["run_ts"]: r["lines"] for r in warehouse.log()}
-    asked = lines if runs is None else runs
-    changed = [run_ts for run_ts in asked if run_ts not in committed or committed[run_ts] != lines.get(run_ts)]
+    committed = {r["run_ts"]: (r["lines"], r["payloads"]) for r in warehouse.log()}
+    asked = list(lines if runs is None else runs)
+    payloads = payloads_per_run(areas, sorted({*asked, *committed})) if "dim_area" in _needed(options.build) else {}
+    changed = [run_ts for run_ts in asked if committed.get(run_ts) != (lines.get(run_ts), payloads.get(run_ts))]
     for run_ts in sorted(r for r in {*changed, *committed} if changed and r >= min(changed)):
-        warehouse.apply_run(run_ts, matches, teams, payloads, options, lines.get(run_ts))
+        warehouse.apply_run(run_ts, matches, teams, areas, options, lines.get(run_ts), payloads.get(run_ts))
     return warehouse

@@ -98,3 +98,39 @@ def test_late_runs_and_lines_end_up_in_their_place(spark, sf001, built, tmp_path
     assert spark_rows(early.table("fact_matches")) != spark_rows(full.table("fact_matches"))
     late = refresh_warehouse(spark, sf001, root)
     assert {t: spark_rows(late.table(t)) for t in names} == {t: spark_rows(full.table(t)) for t in names}
+
+
+def test_late_area_payloads_end_up_in_their_place(spark, sf001, built, tmp_path):
+    full, _ = built
+    for name in ("match_envelopes", "team_envelopes", "area_payloads"):
+        rows = spark.read.parquet(f"{sf001}/{name}.parquet")
+        (rows.limit(0) if name == "area_payloads" else rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    root = new_work_dir(spark, "test-late-areas")
+    assert refresh_warehouse(spark, str(tmp_path), root).table("dim_area") is None
+    late = refresh_warehouse(spark, sf001, root)
+    for name in ("dim_area", "fact_matches"):
+        assert spark_rows(late.table(name)) == spark_rows(full.table(name))
+
+
+def test_a_run_writes_only_what_it_changes(spark, sf001, tmp_path):
+    matches, teams = tables.match_envelopes(spark, sf001), tables.team_envelopes(spark, sf001)
+    runs = run_timestamps(matches, teams)
+    league = matches.where(F.size("matches") > 0).orderBy("source_name").first()["source_name"]
+    later = F.lit(runs[-1]).cast("timestamp")
+    # after the first run only one feed is fetched
+    kept = (F.col("run_ts") == F.lit(runs[0])) | ((F.col("run_ts") == later) & (F.col("source_name") == league))
+    for name, rows in {"match_envelopes": matches.where(kept), "team_envelopes": teams.where(F.col("run_ts") == F.lit(runs[0]))}.items():
+        rows.drop("source_name").write.parquet(f"{tmp_path}/{name}.parquet")
+    tables.area_payloads(spark, sf001).write.parquet(f"{tmp_path}/area_payloads.parquet")
+    warehouse = refresh_warehouse(spark, str(tmp_path), new_work_dir(spark, "test-parts"))
+    first, second = (r["locations"] for r in warehouse.log())
+    untouched = set(first["fact_matches"]) & set(second["fact_matches"])
+    changed = {r["season_id"] % 16 for r in warehouse.report("fact_delta").where(F.col("run_ts") == later).select("season_id").distinct().collect()}
+    assert changed and len(untouched) == len(first["fact_matches"]) - len(changed) > 0
+    assert set(first["dim_datetime"]) < set(second["dim_datetime"])
+
+
+def test_closed_versions_are_never_written_again(built):
+    warehouse, _ = built
+    closed = [{f for f in r["locations"]["dim_team"] if f.endswith("closed")} for r in warehouse.log()]
+    assert all(before <= after for before, after in zip(closed, closed[1:])) and len(closed[-1]) > 1
