@@ -45,6 +45,31 @@ class Check:
     parent_column: str | None = None
 
 
+def tag_failures(rows: DataFrame, checks: Sequence[Check], parents: dict[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """Add ``reasons``, the (column_name, check_name) of every check that a row breaks.
+
+    All rows that share a value which should be unique break that check; none
+    of them is preferred.  Values are compared within their ``by`` group, and so
+    are parents.  Only the values that occur more than once and the parents' keys
+    meet the rows in joins; every other check is decided where the row is.
+    """
+    tagged, broken = rows, []
+    for number, check in enumerate(checks):
+        reason = F.struct(F.lit(check.column).alias("column_name"), F.lit(check.kind).alias("check_name"))
+        flag = f"_met_{number}"
+        if check.kind == "not_null":
+            broken.append(F.when(F.col(check.column).isNull(), reason))
+        elif check.kind == "unique":
+            repeated = duplicated_values(rows, check.column, by).select(*by, check.column, F.lit(True).alias(flag))
+            tagged = tagged.join(repeated, [*by, check.column], "left")
+            broken.append(F.when(F.col(flag), reason))
+        else:
+            keys = parents[check.parent].select(*by, F.col(check.parent_column).alias(check.column), F.lit(True).alias(flag)).distinct()
+            tagged = tagged.join(keys, [*by, check.column], "left")
+            broken.append(F.when(F.col(check.column).isNotNull() & F.col(flag).isNull(), reason))
+    return tagged.select(*rows.columns, F.array_compact(F.array(*broken)).alias("reasons"))
+
+
 def failure_counts(checks: Sequence[Check], tables: dict[str, DataFrame]) -> DataFrame:
     """One row per check: table, column_name, check_name, failures.
 

@@ -20,7 +20,9 @@ folder unless a root is passed in.
 
 With ``gate=True`` the 33 data-quality checks run on every staged batch and
 a failing batch blocks its table and everything that depends on it for that
-run (these are reported as skipped, and their checks without a result); with ``check=True`` they run and are reported without blocking.
+run (these are reported as skipped, and their checks without a result); with ``check=True`` they run and are reported without blocking.  With
+``tolerant=True`` the rows that break a check are set aside with their reasons
+(the report ``quarantine_<staged batch>``) and all others are loaded.
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ from pyspark.sql import types as T
 
 from pitchyard.functions.masks import DEFAULT_MASKED_FEEDS
 from pitchyard.operators.history import apply_delta, insert_new, scd2_merge, upsert_delta
-from pitchyard.operators.quality import Check, failure_counts
+from pitchyard.operators.quality import Check, failure_counts, tag_failures
 from pitchyard.plans import models, staging
 from pitchyard.plans.area_seed import refresh_areas
 from pitchyard.sources import tables as raw
@@ -160,7 +162,8 @@ class RefreshOptions:
     a stored row, ``*_null_safe`` makes a change to or from NULL count.
     ``build`` limits the job to some tables (their dependencies are built
     too).  ``gate`` blocks a table whose staged batch fails a check;
-    ``check`` runs and reports the checks without blocking.  ``stop_after``
+    ``check`` runs and reports the checks without blocking; ``tolerant`` keeps
+    only the rows that break a check out of the tables.  ``stop_after``
     stops a run after writing that table, before the commit.
     ``season_parts`` is the number of parts in which seasons and their matches
     are stored; it must stay the same for a warehouse.
@@ -174,6 +177,7 @@ class RefreshOptions:
     build: Sequence[str] = TABLES
     gate: bool = False
     check: bool = False
+    tolerant: bool = False
     keep_staged: bool = False
     stop_after: str | None = None
     stop_in_run: datetime | None = None
@@ -361,7 +365,7 @@ class Warehouse:
         def stage(name: str, df: DataFrame) -> DataFrame:
             # Staged batches are stored only when checks read them or they
             # are kept as a report.
-            if options.gate or options.check or options.keep_staged:
+            if options.gate or options.check or options.tolerant or options.keep_staged:
                 staged[name] = self._write(df.distinct(), f"{attempt}/{name}")
                 if options.keep_staged:
                     locations[f"report:{name}"] = [f"{attempt}/{name}"]
@@ -370,7 +374,7 @@ class Warehouse:
             return staged[name]
 
         def passes(table: str) -> bool:
-            if not (options.gate or options.check):
+            if not (options.gate or options.check or options.tolerant):
                 return True
             stg = STAGED_FOR[table]
             checks = [c for c in WAREHOUSE_CHECKS if c.table == stg]
@@ -378,6 +382,13 @@ class Warehouse:
             for c in checks:
                 if c.parent and c.parent not in frames:
                     frames[c.parent] = current(c.parent)
+            if options.tolerant:
+                tagged = tag_failures(staged[stg], checks, frames)
+                folders = write_parts(tagged, f"{attempt}/{stg}_tagged", F.when(F.size("reasons") > 0, "failed").otherwise("passed"))
+                staged[stg] = read_folders(spark, in_parts(folders, {"passed"}), tagged.schema).drop("reasons")
+                if failed_rows := in_parts(folders, {"failed"}):
+                    locations[f"report:quarantine_{stg}"] = failed_rows
+                return True
             counts = failure_counts(checks, frames).collect()
             check_parts.extend(counts)
             failed = sum(1 for c in counts if c["failures"] > 0)

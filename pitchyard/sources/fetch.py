@@ -16,6 +16,8 @@ a lazy fetch would call the API again.
 from __future__ import annotations
 
 import time
+import urllib.error
+import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -73,11 +75,26 @@ def fetch_with_retry(
     return FetchResult(max_attempts, last_status, "rate_limited", waited, None)
 
 
+def http_transport(base_url: str, headers: dict[str, str] | None = None, timeout: float = 60) -> Transport:
+    """A transport that asks ``base_url`` and sends ``headers``, such as the authorization the source asks for."""
+
+    def get(path: str, attempt: int) -> tuple[int, str | None]:
+        request = urllib.request.Request(base_url.rstrip("/") + path, headers=headers or {})
+        try:
+            with urllib.request.urlopen(request, timeout=timeout) as answer:
+                return answer.status, answer.read().decode("utf-8")
+        except urllib.error.HTTPError as refused:
+            return refused.code, None
+
+    return get
+
+
 def fetch_partitions(
     requests: DataFrame,
     transport_factory: Callable[[], Transport],
     sleep: Callable[[float], None] = time.sleep,
     concurrency: int = 1,
+    max_attempts: int = MAX_ATTEMPTS,
 ) -> DataFrame:
     """Fetch every (run_ts, path) request on executors.
 
@@ -91,7 +108,7 @@ def fetch_partitions(
         for batch in batches:
             out = []
             for run_ts, path in zip(batch["run_ts"], batch["path"]):
-                r = fetch_with_retry(path, transport, sleep)
+                r = fetch_with_retry(path, transport, sleep, max_attempts)
                 out.append((run_ts, path, r.attempts, r.final_status, r.outcome, r.wait_seconds, r.body))
             yield pd.DataFrame(
                 out, columns=["run_ts", "path", "attempts", "final_status", "outcome", "wait_seconds", "body"]

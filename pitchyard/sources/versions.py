@@ -33,7 +33,7 @@ def write_parts(rows: DataFrame, path: str, part: Column) -> list[str]:
     keyed = rows.withColumn(PART, part).hint("rebalance", F.col(PART))
     keyed.write.partitionBy(PART).parquet(path)
     files = rows.sparkSession.read.schema(keyed.schema).parquet(path).inputFiles()
-    return sorted({file.rsplit("/", 1)[0] for file in files if f"/{PART}=" in file})
+    return sorted({f"{path}/{file.rsplit('/', 2)[1]}" for file in files})
 
 
 def part_of(folder: str) -> str | None:
