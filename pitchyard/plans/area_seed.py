@@ -103,9 +103,14 @@ def area_payload_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_area_seed(spark: SparkSession, folder: str) -> DataFrame:
-    """The area dimension after processing every payload in fetch order."""
+    """The area dimension after processing every payload in fetch order.
+
+    The checks of all payloads are written beside it, so that a payload which
+    was passed over can be explained.
+    """
     tune_for_warehouse(spark)
     work_dir = new_work_dir(spark, "area-seed")
-    dim_area, _ = refresh_areas(spark, tables.area_payloads(spark, folder), work_dir)
-    dim_area.write.mode("overwrite").parquet(f"{work_dir}/dim_area")
+    dim_area, checks = refresh_areas(spark, tables.area_payloads(spark, folder), work_dir)
+    checks.write.parquet(f"{work_dir}/checks")
+    dim_area.write.parquet(f"{work_dir}/dim_area")
     return spark.read.parquet(f"{work_dir}/dim_area")
