@@ -5,13 +5,20 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
+from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitchyard.plans import area_seed, check_reports, ingest
 from pitchyard.plans.sql import reference_sql
+from pitchyard.session import new_work_dir
 from pitchyard.sources import landing, tables
 from pitchyard.sources.fetch import fetch_with_retry
+from pitchyard.sources.landing import ENDPOINT_SCHEMAS
 from tests.conftest import assert_same_rows, duck_rows, spark_rows
 
 SQL_JOBS = {
@@ -133,12 +140,63 @@ def test_manifest_rules_on_small_config(spark):
     assert {tuple(r) for r in build_manifest(no_endpoints).collect()} == {("seed", "areas", None, None, "/areas")}
 
 
-def test_raw_tables_read_their_landed_lines(spark, sf001):
-    dw = "raw_tables_test_dw"
-    registered = {r["table_name"]: r["lines"] for r in ingest.register_raw_feed_tables(spark, sf001, dw).collect()}
-    for name, lines in list(registered.items())[:3]:
-        assert spark.table(f"{dw}_raw.`{name}`").count() == lines
-    loaded = {r["table_name"]: r["rows_loaded"] for r in ingest.load_raw_feed_tables(spark, sf001, dw).collect()}
-    assert loaded == registered
-    for name, rows in list(loaded.items())[:3]:
-        assert spark.table(f"{dw}_raw.`{name}`").count() == rows
+TABLE_OF = {"matches": "match_envelopes", "teams": "team_envelopes"}
+
+
+def write_feeds(spark, lines):
+    """A folder with made-up lines: (envelope_id, run day, source, competition id)."""
+    folder = new_work_dir(spark, "test-feeds")
+    for endpoint, ddl in ENDPOINT_SCHEMAS.items():
+        rows = [
+            {"envelope_id": own, "run_ts": datetime(2024, 9, day), "object_path": f"landing/{source}.json", "competition": {"id": competition}}
+            for own, day, source, competition in lines
+            if source.endswith(endpoint)
+        ]
+        spark.createDataFrame(rows, StructType.fromDDL(ddl)).write.parquet(f"{folder}/{TABLE_OF[endpoint]}.parquet")
+    return folder
+
+
+def test_raw_tables_follow_later_landings(spark):
+    first = write_feeds(spark, [(1, 1, "A_matches", 1), (2, 1, "A_matches", 1), (3, 1, "B_matches", 2), (4, 1, "A_teams", 1)])
+    later = write_feeds(spark, [(5, 2, "A_matches", 1), (6, 2, "C_matches", 3), (7, 2, "C_matches", 3), (8, 2, "C_teams", 3)])
+    dw = f"raw_{uuid.uuid4().hex[:8]}"
+
+    def ids(table):
+        return sorted(row["envelope_id"] for row in spark.table(f"{dw}_raw.{table}").collect())
+
+    counts = {tuple(row) for row in ingest.register_raw_feed_tables(spark, first, dw).collect()}
+    assert counts == {(f"{dw}_raw", "A_matches", 2), (f"{dw}_raw", "B_matches", 1), (f"{dw}_raw", "A_teams", 1)}
+    assert (ids("A_matches"), ids("B_matches")) == ([1, 2], [3])
+
+    # a table of the same name that reads something else is left alone, and counted as it is
+    spark.range(5).write.saveAsTable(f"{dw}_raw.C_teams")
+    counts = {row["table_name"]: row["lines"] for row in ingest.register_raw_feed_tables(spark, later, dw).collect()}
+    assert counts == {"A_matches": 1, "C_matches": 2, "C_teams": 5}
+    assert (ids("A_matches"), ids("B_matches"), ids("C_matches")) == ([5], [3], [6, 7])
+
+
+def test_a_failed_landing_keeps_all_files(spark):
+    folder = write_feeds(spark, [(1, 1, "A_matches", 1), (2, 1, "A_teams", 1)])
+    root, run = new_work_dir(spark, "test-landing"), datetime(2024, 9, 1)
+    feeds = tables.match_envelopes(spark, folder), tables.team_envelopes(spark, folder)
+    ingest.land_run(feeds, run, root)
+    before = {tuple(row) for row in ingest.landed_lines(spark, root).collect()}
+    assert len(before) == 2
+    broken = feeds[1].withColumn("landed_at", F.raise_error(F.lit("made-up failure")).cast("timestamp"))
+    matches = feeds[0].withColumn("envelope_id", F.lit(9).cast("long"))
+    with pytest.raises(PySparkException):
+        ingest.land_run((matches, broken), run, root)
+    assert {tuple(row) for row in ingest.landed_lines(spark, root).collect()} == before
+
+
+def test_loading_replaces_managed_copies(spark):
+    first = write_feeds(spark, [(1, 1, "A_matches", 1), (2, 1, "A_matches", 1), (3, 1, "A_teams", 1)])
+    later = write_feeds(spark, [(4, 2, "A_matches", 1), (5, 2, "B_teams", 2)])
+    dw = f"copies_{uuid.uuid4().hex[:8]}"
+    for _ in range(2):
+        assert {tuple(row) for row in ingest.load_raw_feed_tables(spark, first, dw).collect()} == {("A_matches", 2), ("A_teams", 1)}
+        assert spark.table(f"{dw}_raw.A_matches").count() == 2
+    assert {tuple(row) for row in ingest.load_raw_feed_tables(spark, later, dw).collect()} == {("A_matches", 1), ("B_teams", 1)}
+    assert [tuple(row) for row in spark.table(f"{dw}_raw.A_matches").select("envelope_id", "competition.id").collect()] == [(4, 1)]
+    assert spark.catalog.getTable(f"{dw}_raw.A_matches").tableType == "MANAGED"
+    assert spark.table(f"{dw}_raw.A_teams").count() == 1  # not landed again
