@@ -3,10 +3,12 @@ rows (with NULLs and repeated keys) and on the sf0.001 tables."""
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from pitchyard.operators.as_of import join_valid_version
 from pitchyard.operators.history import insert_new, scd2_from_batches, scd2_merge, upsert
 from pitchyard.plans import models, staging
 from pitchyard.plans.history_reports import history_violations, team_history
@@ -117,3 +119,18 @@ def test_histories_have_no_integrity_violations(spark, sf01):
     # A planted duplicate open version is found.
     broken = history.unionByName(history.where("end_date IS NULL").limit(1))
     assert history_violations(broken, "team_id", "team").where("violation = 'open_count'").count() == 1
+
+
+def test_events_take_the_version_valid_at_their_time(spark):
+    def day(number):
+        return datetime(2025, 1, number)
+
+    versions = spark.createDataFrame(
+        [(1, "a", day(2), day(4)), (1, "b", day(4), None), (2, "c", day(1), day(3)), (2, "d", day(5), None), (None, "x", day(1), None)],
+        "team_id long, scd_id string, start_date timestamp, end_date timestamp",
+    )
+    expected = [(1, 1, "before the first"), (1, 2, "a"), (1, 3, "a"), (1, 4, "b"), (1, 9, "b"), (2, 3, "in a gap"), (2, 5, "d"), (3, 5, "unknown"), (None, 5, "no key")]
+    events = spark.createDataFrame([(team, day(at), at) for team, at, _ in expected * 2], "team_id long, at timestamp, number long")
+    rows = join_valid_version(events, versions, "team_id", "at", "scd_id").collect()
+    known = {"a", "b", "c", "d"}
+    assert Counter((r.team_id, r.number, r.scd_id) for r in rows) == Counter((t, n, v if v in known else None) for t, n, v in expected * 2)
