@@ -30,7 +30,7 @@ def previews(matches: DataFrame) -> DataFrame:
     won_by = F.when(F.col("home_goals") > F.col("away_goals"), home).when(F.col("home_goals") < F.col("away_goals"), away)
     at = F.unix_micros("kickoff")
     met = Window.partitionBy(F.least(home, away), F.greatest(home, away)).orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
-    winners = F.collect_list(F.when(F.col("played"), F.coalesce(won_by, F.lit(-1)))).over(met)
+    winners = F.collect_list(F.when(F.col("played"), F.struct(won_by.alias("team_id")))).over(met)
     sides = F.array(
         F.struct(F.lit("home").alias("side"), home.alias("team_id"), _points(F.col("home_goals"), F.col("away_goals")).alias("points")),
         F.struct(F.lit("away").alias("side"), away.alias("team_id"), _points(F.col("away_goals"), F.col("home_goals")).alias("points")),
@@ -40,7 +40,7 @@ def previews(matches: DataFrame) -> DataFrame:
         "kickoff",
         "played",
         F.size("winners").cast("long").alias("meetings"),
-        F.size(F.filter("winners", lambda team: team == home)).cast("long").alias("home_team_wins"),
+        F.size(F.filter("winners", lambda winner: winner["team_id"] == home)).cast("long").alias("home_team_wins"),
         F.inline(sides),
     )
     recent = Window.partitionBy("team_id", "played").orderBy("kickoff", "match_id").rowsBetween(1 - FORM_MATCHES, 0)
