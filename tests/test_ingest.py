@@ -200,3 +200,22 @@ def test_loading_replaces_managed_copies(spark):
     assert [tuple(row) for row in spark.table(f"{dw}_raw.A_matches").select("envelope_id", "competition.id").collect()] == [(4, 1)]
     assert spark.catalog.getTable(f"{dw}_raw.A_matches").tableType == "MANAGED"
     assert spark.table(f"{dw}_raw.A_teams").count() == 1  # not landed again
+
+
+def test_types_are_inferred_for_each_file(spark, tmp_path):
+    # made-up files: the second sends numbers as texts and one kickoff as words; the last line is cut off
+    files = {
+        "x/A_matches.json": ['{"matches": [{"id": 1, "at": "2024-05-01T18:00:00Z", "day": "2024-05-01", "note": "on 2024-05-01"}]}', '{"matches": [{"id": 2, "at": null}]}'],
+        "y/B_matches.json": ['{"matches": [{"id": "1", "at": "2024-05-01T18:00:00.5+02:00"}, {"at": "soon"}]}', '{"matches": [{'],
+        "A_teams.json": ['{"teams": []}'],
+    }
+    for name, lines in files.items():
+        path = tmp_path / name
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("\n".join(lines))
+    found = {r.object_path: (r.source_name, r.lines, r.broken_lines, r.inferred_type) for r in landing.infer_types(spark, str(tmp_path)).collect()}
+    assert found == {
+        "x/A_matches.json": ("A_matches", 2, 0, "OBJECT<matches: ARRAY<OBJECT<at: TIMESTAMP, day: DATE, id: BIGINT, note: STRING>>>"),
+        "y/B_matches.json": ("B_matches", 2, 1, "OBJECT<matches: ARRAY<OBJECT<at: VARIANT, id: STRING>>>"),
+        "A_teams.json": ("A_teams", 1, 0, "OBJECT<teams: ARRAY<VOID>>"),
+    }
