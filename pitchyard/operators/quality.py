@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,14 +26,6 @@ def duplicated_values(rows: DataFrame, column: str, by: Sequence[str] = ()) -> D
     )
 
 
-def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows whose non-NULL ``column`` has no ``parent_column`` match."""
-    keys = parent.select(F.col(parent_column).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
-    return child.where(F.col(column).isNotNull()).join(
-        keys, F.col(column) == F.col("_parent_key"), "left_anti"
-    )
-
-
 @dataclass(frozen=True)
 class Check:
     """One declared check: ``kind`` is ``unique``, ``not_null`` or
@@ -73,48 +66,39 @@ def tag_failures(rows: DataFrame, checks: Sequence[Check], parents: dict[str, Da
 def failure_counts(checks: Sequence[Check], tables: dict[str, DataFrame]) -> DataFrame:
     """One row per check: table, column_name, check_name, failures.
 
-    Not-null checks of one table share one aggregation; unique and
-    relationship checks are one aggregation each.  The result is small (one
-    row per check) and is what a gate acts on.
+    A unique check counts the values that occur more than once, the others
+    count rows.  All checks share one aggregation: every row gives one (check,
+    value) pair for each check of its table, and parents give the values that
+    they know.  Pairs are counted before the shuffle, so frequent values cost no
+    more than others.  The result is small and is what a gate acts on.
     """
-    parts: list[DataFrame] = []
-    by_table: dict[str, list[Check]] = {}
-    for c in checks:
-        by_table.setdefault(c.table, []).append(c)
-    for table, group in by_table.items():
-        rows = tables[table]
-        nn = [c for c in group if c.kind == "not_null"]
-        if nn:
-            counts = rows.agg(*[F.count_if(F.col(c.column).isNull()).alias(c.column) for c in nn])
-            stacked = counts.select(
-                F.inline(
-                    F.array(
-                        *[
-                            F.struct(F.lit(c.column).alias("column_name"), F.col(c.column).cast("long").alias("failures"))
-                            for c in nn
-                        ]
-                    )
-                )
-            )
-            parts.append(stacked.select(F.lit(table).alias("table"), "column_name", F.lit("not_null").alias("check_name"), "failures"))
-        for c in group:
-            if c.kind == "unique":
-                failures = duplicated_values(rows, c.column).agg(F.count(F.lit(1)).alias("failures"))
-            elif c.kind == "relationships":
-                failures = orphan_rows(rows, c.column, tables[c.parent], c.parent_column).agg(
-                    F.count(F.lit(1)).alias("failures")
-                )
-            else:
-                continue
-            parts.append(
-                failures.select(
-                    F.lit(table).alias("table"),
-                    F.lit(c.column).alias("column_name"),
-                    F.lit(c.kind).alias("check_name"),
-                    F.col("failures").cast("long").alias("failures"),
-                )
-            )
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    children: dict[str, dict[int, str]] = {}
+    parents: dict[str, dict[int, str]] = {}
+    for number, check in enumerate(checks):
+        children.setdefault(check.table, {})[number] = check.column
+        if check.kind == "relationships":
+            parents.setdefault(check.parent, {})[number] = check.parent_column
+    for_nulls = [number for number, check in enumerate(checks) if check.kind == "not_null"]
+
+    def pairs(name: str, columns: dict[int, str], known: bool) -> DataFrame:
+        each = [F.struct(F.lit(number).alias("check"), F.col(column).cast("string").alias("value")) for number, column in columns.items()]
+        counted = F.col("value").isNull() == F.col("check").isin(for_nulls)
+        return tables[name].select(F.inline(F.array(*each))).where(counted).withColumn("known", F.lit(known))
+
+    parts = [pairs(name, columns, False) for name, columns in children.items()]
+    parts += [pairs(name, columns, True) for name, columns in parents.items()]
+    values = reduce(DataFrame.unionAll, parts).groupBy("check", "value").agg(
+        F.count_if(~F.col("known")).alias("rows"), F.bool_or("known").alias("known")
+    )
+    failures = {"unique": (F.col("rows") > 1).cast("bigint"), "relationships": F.when(~F.col("known"), F.col("rows")), "not_null": F.col("rows")}
+    totals = [F.sum(F.when(F.col("check") == number, failures[check.kind])) for number, check in enumerate(checks)]
+    results = [
+        F.struct(
+            F.lit(check.table).alias("table"),
+            F.lit(check.column).alias("column_name"),
+            F.lit(check.kind).alias("check_name"),
+            F.coalesce(total, F.lit(0)).cast("bigint").alias("failures"),
+        )
+        for check, total in zip(checks, totals, strict=True)
+    ]
+    return values.agg(F.array(*results).alias("results")).select(F.inline("results"))
