@@ -9,6 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Lookups with more rows are shuffled together with the rows that look them up.
+LOOKUP_ROWS = 5_000_000
+
+
+def as_lookup(rows: DataFrame, most: int = LOOKUP_ROWS) -> DataFrame:
+    """Narrow ``rows`` to join with far more rows: sent to every executor if there are at most ``most``.
+
+    Spark's own decision goes by file size, which for a few narrow columns
+    sends every looking row through a shuffle much too early.
+    """
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def single_row_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row of every key that holds exactly one distinct row.
 

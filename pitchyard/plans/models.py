@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pitchyard.functions.calendar import calendar_columns
 from pitchyard.functions.masks import DEFAULT_MASKED_FEEDS, mask_by_category
 from pitchyard.operators.history import open_versions
+from pitchyard.operators.keyed import as_lookup
 from pitchyard.plans import staging
 from pitchyard.plans.records import MATCH_FIELD_NAMES, match_records
 
@@ -122,16 +123,21 @@ def match_batch(
     season, kickoff and area resolve only when the dimension holds them
     (a miss gives NULL, not an orphan).  Matchday, stage and group are masked
     by the resolved competition version's type.
+
+    Records are brought together by match first, while they are narrow:
+    lookups that fit on every executor do not move them again, nor does the
+    merge.  Few records of a run share a match, so combining them before the
+    shuffle would only sort them.
     """
-    records = match_records(match_envelopes, MATCH_FIELD_NAMES)
-    comp = open_versions(competitions).select(
-        F.col("competition_id").alias("_c_id"), F.col("scd_id").alias("_c_key"), F.col("type").alias("_c_type")
+    records = match_records(match_envelopes, MATCH_FIELD_NAMES).repartition("match_id")
+    comp = as_lookup(
+        open_versions(competitions).select(F.col("competition_id").alias("_c_id"), F.col("scd_id").alias("_c_key"), F.col("type").alias("_c_type"))
     )
-    team = open_versions(teams).select(F.col("team_id").alias("_t_id"), F.col("scd_id").alias("_t_key"))
+    team = as_lookup(open_versions(teams).select(F.col("team_id").alias("_t_id"), F.col("scd_id").alias("_t_key")))
     home = team.select(F.col("_t_id").alias("_h_id"), F.col("_t_key").alias("_h_key"))
     away = team.select(F.col("_t_id").alias("_a_id"), F.col("_t_key").alias("_a_key"))
-    season_ids = seasons.select(F.col("season_id").alias("_s_id"))
-    kickoffs = calendar.select(F.col("utc_timestamp").alias("_k_ts"), F.col("datetime_id").alias("_k_id"))
+    season_ids = as_lookup(seasons.select(F.col("season_id").alias("_s_id")))
+    kickoffs = as_lookup(calendar.select(F.col("utc_timestamp").alias("_k_ts"), F.col("datetime_id").alias("_k_id")))
     area_ids = areas.select(F.col("area_id").alias("_ar_id")).distinct()
 
     rows = (
