@@ -51,8 +51,8 @@ class UnigramCounter:
     """
 
     def __init__(self, scores: dict[str, float]) -> None:
-        self._scores = scores
-        self._longest = max(map(len, scores), default=1)
+        # every ending of a piece, so that a search backwards stops where no longer piece can end; those that are no pieces never win
+        self._endings = {piece[start:]: -math.inf for piece in scores for start in range(len(piece))} | scores
         self._byte = min(scores.values(), default=0.0) - 10
         self._start_over()
 
@@ -63,11 +63,15 @@ class UnigramCounter:
 
     def _grown(self, path: list[_Node], word: str, end: int) -> _Node:
         """The node for ``word[:end]``, from the nodes of all shorter beginnings."""
-        size = len(word[end - 1].encode("utf-8", "replace"))
+        char = word[end - 1]
+        size = 1 if char.isascii() else len(char.encode("utf-8", "replace"))
         score, tokens = path[end - 1].score + size * self._byte, path[end - 1].tokens + size
-        for start in range(end - 1, max(-1, end - self._longest - 1), -1):
-            piece = self._scores.get(word[start:end])
-            if piece is not None and path[start].score + piece >= score:
+        endings = self._endings
+        for start in range(end - 1, -1, -1):
+            piece = endings.get(word[start:end])
+            if piece is None:
+                break
+            if path[start].score + piece >= score:
                 score, tokens = path[start].score + piece, path[start].tokens + 1
         return _Node(score, tokens)
 

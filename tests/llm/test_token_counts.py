@@ -28,6 +28,20 @@ def test_counts_equal_a_plain_search(monkeypatch):
         assert counter.count(word) == (plain_count(token_counts.SPACE + word, scores) if word else 0)
 
 
+def test_search_stops_where_no_longer_piece_ends():
+    class Asked(dict):
+        times = 0
+
+        def get(self, key):
+            self.times += 1
+            return super().get(key)
+
+    counter = UnigramCounter({"a": -1.0, "b": -1.0, "c" * 50: -1.0})
+    counter._endings = Asked(counter._endings)
+    assert counter.count("ab" * 40) == 83  # the space before the word costs its three bytes
+    assert counter._endings.times <= 2 * 81
+
+
 def test_counts_of_odd_texts(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     scores = unigram_scores(path)
