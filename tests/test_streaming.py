@@ -2,9 +2,11 @@
 
 from datetime import datetime
 
+from pyspark.errors import StreamingQueryException
+
 from pitchyard.schemas import MATCH_ENVELOPE_DDL
 from pitchyard.streaming import versioned
-from pitchyard.streaming.alerts import send_match_alerts, sent_alerts
+from pitchyard.streaming.alerts import accepted_records, send_match_alerts, sent_alerts, watched_lines, watched_records
 from tests.conftest import spark_rows
 
 
@@ -39,6 +41,34 @@ def test_every_change_is_alerted_once(spark, tmp_path):
     assert sent_alerts(spark, alerts).count() == 4
 
 
+def test_alerts_of_a_stopped_micro_batch_are_sent_once(spark, tmp_path, monkeypatch):
+    source, alerts, checkpoint = (f"{tmp_path}/{name}" for name in ("source", "alerts", "checkpoint"))
+    commit = versioned.BatchLog.commit
+
+    def stop_before_sending(log, *args):
+        if log.root == alerts and args[0] == 1:
+            raise RuntimeError("stopped")
+        commit(log, *args)
+
+    for number, status in enumerate(["TIMED", "FINISHED"], 1):
+        spark.createDataFrame([line(number, number, number, (7, 1, status, None))], MATCH_ENVELOPE_DDL).write.mode("append").parquet(source)
+        with monkeypatch.context() as stopped:
+            stopped.setattr(versioned.BatchLog, "commit", stop_before_sending)
+            try:
+                send_match_alerts(spark, source, alerts, checkpoint)
+            except StreamingQueryException:
+                assert number == 2 and sent_alerts(spark, alerts).isEmpty()
+    send_match_alerts(spark, source, alerts, checkpoint)
+    assert [tuple(row) for row in sent_alerts(spark, alerts).collect()] == [(7, 2, 0, "status", "TIMED", "FINISHED")]
+
+
+def test_alerts_compare_all_matches_at_once(spark):
+    """No step runs for each match on its own, which takes a thousand times longer for many matches."""
+    lines = spark.createDataFrame([line(1, 1, 1, (7, 1, "TIMED", None)), line(2, 2, 2, (7, 1, "FINISHED", 0))], MATCH_ENVELOPE_DDL)
+    told = accepted_records(watched_records(watched_lines(lines)), None).orderBy("envelope_id").collect()
+    assert [([change.field for change in row.changes], row.last) for row in told] == [([], False), (["status", "home_goals"], True)]
+
+
 def test_keys_are_replaced_by_appended_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "COMPACT_AFTER", 3)
     root, expected = str(tmp_path), {}
