@@ -83,12 +83,12 @@ def competition_staging(match_envelopes: DataFrame, distinct: bool = True) -> Da
     Identity (id, name, type, emblem) comes from the envelope, the area from
     each record; a line without records contributes nothing, and a feed
     whose records name two areas gives two rows.  ``distinct=False`` leaves
-    one row per record for a consumer that deduplicates anyway.
+    one row per line and area for a consumer that deduplicates anyway.
     """
     rows = match_envelopes.select(
         "run_ts",
         F.col("competition.id").alias("competition_id"),
-        F.explode("matches.area.id").alias("area_id"),
+        F.explode(F.array_distinct("matches.area.id")).alias("area_id"),
         F.col("competition.name").alias("name"),
         F.col("competition.type").alias("type"),
         F.col("competition.emblem").alias("emblem"),
