@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchyard.functions.calendar import calendar_columns
 from pitchyard.functions.masks import DEFAULT_MASKED_FEEDS, mask_by_category
 from pitchyard.operators.history import open_versions
 from pitchyard.operators.keyed import as_lookup
@@ -63,9 +62,9 @@ FACT_COLUMNS = [
 FACT_ALL_COLUMNS = tuple(c for c in FACT_COLUMNS if c != "match_id")
 
 
-# The batches below may repeat identical rows: the merges keep the one row
+# Most batches below may repeat identical rows: the merges keep the one row
 # of each key (see ``single_row_per_key``) and a stored staged table is made
-# distinct when it is written, so no batch pays for its own ``distinct``.
+# distinct when it is written, so few batches pay for their own ``distinct``.
 
 
 def competition_batch(match_envelopes: DataFrame) -> DataFrame:
@@ -79,9 +78,12 @@ def team_batch(team_envelopes: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def calendar_batch(match_envelopes: DataFrame) -> DataFrame:
-    """One calendar row per kickoff record of a run's match lines."""
-    kickoffs = match_records(match_envelopes, ["utc_timestamp"]).where(F.col("utc_timestamp").isNotNull())
-    return kickoffs.select(*calendar_columns(F.col("utc_timestamp")))
+    """One calendar row per different kickoff of a run's match lines.
+
+    Many matches kick off together, so their instants are made distinct while
+    they are single numbers: merging whole calendar rows would sort one for every record.
+    """
+    return staging.kickoff_calendar(match_envelopes)
 
 
 def winner_lookup(seasons: DataFrame, teams: DataFrame) -> DataFrame:
