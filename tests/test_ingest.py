@@ -189,6 +189,28 @@ def test_a_failed_landing_keeps_all_files(spark):
     assert {tuple(row) for row in ingest.landed_lines(spark, root).collect()} == before
 
 
+def test_each_source_lands_in_one_file(spark, tmp_path):
+    # made-up feeds, one with a name that needs escaping, one without any
+    def land(root, *rows):
+        landing.land_texts(spark.createDataFrame(rows, "league STRING, endpoint STRING, value STRING"), root)
+
+    def held(root):
+        return sorted((row.league or "", row.envelope_id) for row in landing.read_landed(spark, root, "matches").collect())
+
+    root = tmp_path / "new one"
+    land(str(root), *(("A", "matches", f'{{"envelope_id": {own}}}') for own in range(50)), ("b/c=%é", "matches", '{"envelope_id": 60}'))
+    land(root.as_uri(), ("A", "matches", '{"envelope_id": 70}'), ("", "matches", '{"envelope_id": 80}'))
+    assert held(str(root)) == [("", 80), ("A", 70), ("b/c=%é", 60)]
+    assert [path.name for path in (root / "league=A" / "endpoint=matches").iterdir()] == ["lines.json"]
+
+    # files of Spark's writer are replaced as well
+    older = str(tmp_path / "older")
+    rows = spark.createDataFrame([("A", "matches", '{"envelope_id": 1}'), ("B", "matches", '{"envelope_id": 2}')], "league STRING, endpoint STRING, value STRING")
+    rows.write.partitionBy("league", "endpoint").text(older)
+    land(older, ("A", "matches", '{"envelope_id": 3}'))
+    assert held(older) == [("A", 3), ("B", 2)]
+
+
 def test_loading_replaces_managed_copies(spark):
     first = write_feeds(spark, [(1, 1, "A_matches", 1), (2, 1, "A_matches", 1), (3, 1, "A_teams", 1)])
     later = write_feeds(spark, [(4, 2, "A_matches", 1), (5, 2, "B_teams", 2)])
