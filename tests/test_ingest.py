@@ -224,6 +224,17 @@ def test_loading_replaces_managed_copies(spark):
     assert spark.table(f"{dw}_raw.A_teams").count() == 1  # not landed again
 
 
+def test_many_copies_take_as_many_jobs_as_few(spark):
+    def jobs(leagues):
+        lines = [(own, 1, f"L{own}_{endpoint}", own) for own in range(leagues) for endpoint in ENDPOINT_SCHEMAS]
+        folder, before = write_feeds(spark, lines), set(spark.sparkContext.statusTracker().getJobIdsForGroup())
+        loaded = ingest.load_raw_feed_tables(spark, folder, f"copies_{uuid.uuid4().hex[:8]}").collect()
+        assert {tuple(row) for row in loaded} == {(source, 1) for _, _, source, _ in lines}
+        return len(set(spark.sparkContext.statusTracker().getJobIdsForGroup()) - before)
+
+    assert jobs(20) < jobs(2) + 10
+
+
 def test_types_are_inferred_for_each_file(spark, tmp_path):
     # made-up files: the second sends numbers as texts and one kickoff as words; the last line is cut off
     files = {
