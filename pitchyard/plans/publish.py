@@ -19,6 +19,7 @@ from pitchyard.operators.compare import changed_records
 from pitchyard.plans.repairs import FACT_JOB
 from pitchyard.plans.warehouse import Warehouse, refresh_warehouse
 from pitchyard.session import new_work_dir, tune_for_warehouse
+from pitchyard.sources.folders import FOLDER, local_path, write_folders
 from pitchyard.sources.versions import PART, read_folders, write_parts
 
 LOG_DDL = "number INT, attempt STRING, path STRING, source ARRAY<STRING>"
@@ -53,6 +54,17 @@ class PublishedMatches:
         folders = self.seasons(self.log()[-1:]).where("folder IS NOT NULL").select("folder").collect()
         return self.spark.read.parquet(*[row["folder"] for row in folders])
 
+    def _write_seasons(self, rows: DataFrame, path: str) -> None:
+        """Write the matches of each ``season`` to a folder of its own below ``path``."""
+        folder = local_path(self.spark, path)
+        if folder is None:
+            write_parts(rows.drop("season"), path, season_part())
+            return
+        placed = rows.withColumn(FOLDER, F.concat(F.lit(f"{folder}/{PART}="), "season")).drop("season")
+        # the hint splits a season with very many matches over several tasks
+        together = placed.hint("rebalance", F.col(FOLDER)).sortWithinPartitions(FOLDER)
+        write_folders(together).write.format("noop").mode("overwrite").save()
+
     def publish(self, commit: Row, schema: StructType) -> bool:
         """Publish the fact as it stood after a committed run of the warehouse; False if that was done before.
 
@@ -85,7 +97,7 @@ class PublishedMatches:
         entry = Row(number=len(log), attempt=commit["attempt"], path=path, source=source)
         rewritten = self.seasons([entry]).where("rewritten AND folder IS NOT NULL").select("season")
         if not rewritten.isEmpty():
-            write_parts(after.join(rewritten, "season", "left_semi").drop("season"), f"{path}/matches", season_part())
+            self._write_seasons(after.join(rewritten, "season", "left_semi"), f"{path}/matches")
         self.spark.createDataFrame([entry], LOG_DDL).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
         return True
 

@@ -1,5 +1,6 @@
 """What readers get of the warehouse: published seasons, and the audit of stored values."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -44,6 +45,18 @@ def test_only_changed_seasons_are_written(spark, tmp_path):
         before = rows
 
 
+def test_a_season_is_published_as_one_file(spark, tmp_path):
+    # made-up matches, two of them without a season
+    rows = [(own, own % 7 if own % 7 else None, "TIMED") for own in range(1, 15)]
+    spark.createDataFrame(rows, "match_id bigint, season_id bigint, status string").write.parquet(f"{tmp_path}/fact")
+    published = PublishedMatches(spark, f"{tmp_path}/published")
+    commit = Row(run_ts="2024-01-01", attempt="1", locations={"fact_matches": [f"{tmp_path}/fact"]})
+    published.publish(commit, spark.read.parquet(f"{tmp_path}/fact").schema)
+    folders = [row.folder for row in published.seasons(published.log()).collect()]
+    assert len(folders) == 7 and all(len(os.listdir(folder)) == 1 for folder in folders)
+    assert spark_rows(published.matches()) == Counter(rows)
+
+
 def test_stale_values_name_all_that_was_reported(spark):
     # made-up records: 1 agrees, 2 has one stale value with two reported, 3 went to NULL, 4 is not stored, 5 agrees with one of two rows
     stored = spark.createDataFrame([(1, "a", 1), (2, "b", 2), (3, "c", 3), (5, "e", None)], "id bigint, name string, size int")
