@@ -9,7 +9,7 @@ trace.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +25,16 @@ def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType
     return spark.read.schema(schema).parquet(*folders)
 
 
-def write_parts(rows: DataFrame, path: str, part: Column, layout: Callable[[DataFrame], DataFrame] = lambda moved: moved) -> list[str]:
+def write_parts(rows: DataFrame, path: str, part: Column, together: bool = True) -> list[str]:
     """Write ``rows`` below ``path``, a folder for each value of ``part``, and return these folders.
 
-    Adaptive execution gives small parts one file and splits large ones.
-    ``layout`` gives the rows their stored form after they have been shuffled.
+    Adaptive execution gives small parts one file and splits large ones.  Where
+    there are few parts, ``together=False`` saves this shuffle of all rows: each
+    task then writes a file to every part that it has rows of.
     """
-    keyed = layout(rows.withColumn(PART, part).hint("rebalance", F.col(PART)))
+    keyed = rows.withColumn(PART, part)
+    if together:
+        keyed = keyed.hint("rebalance", F.col(PART))
     keyed.write.partitionBy(PART).parquet(path)
     files = rows.sparkSession.read.schema(keyed.schema).parquet(path).inputFiles()
     return sorted({f"{path}/{file.rsplit('/', 2)[1]}" for file in files})
